@@ -32,7 +32,7 @@ def token_pairs(toks: Column) -> Column:
     ``sequence`` would otherwise count downwards.
     """
     return F.transform(
-        F.sequence(F.lit(0), F.size(toks) / 2 - 1).cast("array<int>"),
+        F.sequence(F.lit(0), (F.size(toks) / 2 - 1).cast("int")),
         lambda i: F.struct(
             (i + 1).alias("pair_no"),
             F.element_at(toks, i * 2 + 1).alias("src"),

@@ -358,6 +358,7 @@ class RankingJob:
         self._write_round(state.select(*STATE_SCHEMA.fieldNames()), start_round)
         if test_start:
             self._test(start_round)
+        self._close_runs(start_round)
         self._save_manifest()
         return self
 
@@ -396,6 +397,15 @@ class RankingJob:
             if max_change < self.configs[r].tolerance:
                 out.stop_round = k
 
+    def _close_runs(self, k: int) -> None:
+        """Stop fixed-round runs at their last round; fail the rest at the limit."""
+        for r in self.active():
+            c = self.configs[r]
+            if c.tolerance is None and k >= c.max_rounds:
+                self.outcomes[r].stop_round = k
+            elif c.tolerance is not None and k >= c.max_rounds:
+                self.outcomes[r].failed = True
+
     def step(self) -> None:
         """Compute, write and test the next round for the active runs."""
         active = self.active()
@@ -405,12 +415,7 @@ class RankingJob:
         self._write_round(rank_round(prev, self.graph, damping), k)
         self.round = k
         self._test(k)
-        for r in self.active():
-            c = self.configs[r]
-            if c.tolerance is None and k >= c.max_rounds:
-                self.outcomes[r].stop_round = k
-            elif c.tolerance is not None and k >= c.max_rounds:
-                self.outcomes[r].failed = True
+        self._close_runs(k)
         self._prune()
         self._save_manifest()
 
