@@ -17,11 +17,14 @@ from rankflow.operators.components import weakly_connected_components as wcc
 from rankflow.operators.engine import RankConfig, RankingJob, prepare_graph, rank_to_convergence
 from rankflow.operators.ordering import with_global_position
 from rankflow.operators.topk import top_k_per_group
+from rankflow.plans.reference_sql import FOLLOW_EDGES_SQL, converged_ranks, fixed_round_ranks
 from rankflow.sources import fs
 from rankflow.sources import tables as S
 from rankflow.workspace import new_job_dir
 
-RANK_ORDER = [F.col("rank").desc(), F.col("vertex").asc()]
+def rank_order() -> list:
+    """Rank descending, then vertex id ascending (code point order)."""
+    return [F.col("rank").desc(), F.col("vertex").asc()]
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -120,8 +123,8 @@ def active_subgraph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_influencers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` highest-ranked vertices with their place."""
     ranks, _ = follow_graph_ranks(spark, tables_dir)
-    top = ranks.orderBy(*RANK_ORDER).limit(n)
-    return with_global_position(top, RANK_ORDER, "place", partitions=1).select(
+    top = ranks.orderBy(*rank_order()).limit(n)
+    return with_global_position(top, rank_order(), "place", partitions=1).select(
         F.col("place").cast("int"), "vertex", "rank"
     )
 
@@ -134,7 +137,7 @@ def top_influencers_per_country(spark: SparkSession, tables_dir: str, n: int = 1
         .select(F.col("account_id").alias("vertex"), F.upper(F.trim("country")).alias("country"))
         .where(F.col("country").isNotNull())
     )
-    placed = top_k_per_group(ranks.join(countries, "vertex"), ["country"], RANK_ORDER, n)
+    placed = top_k_per_group(ranks.join(countries, "vertex"), ["country"], rank_order(), n)
     return placed.select("country", F.col("place").cast("int"), "vertex", "rank")
 
 
@@ -150,7 +153,7 @@ def rank_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vertex's share of all rank and the cumulative share from the top."""
     ranks, _ = follow_graph_ranks(spark, tables_dir)
     total = ranks.agg(F.sum("rank")).first()[0] or 0.0
-    placed = with_global_position(ranks, RANK_ORDER, "_place", running_sum="rank", running_col="_upto")
+    placed = with_global_position(ranks, rank_order(), "_place", running_sum="rank", running_col="_upto")
     share = F.col("rank") / F.lit(total) if total else F.lit(None).cast("double")
     cumulative = F.col("_upto") / F.lit(total) if total else F.lit(None).cast("double")
     return placed.select("vertex", "rank", share.alias("share"), cumulative.alias("cumulative"))
@@ -283,3 +286,125 @@ def lookalike_vertex_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_id = ends.groupBy("id").agg(F.count(F.lit(1)).alias("edges")).withColumn("canonical", canonical_id(F.col("id")))
     shared = per_id.groupBy("canonical").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
     return per_id.join(shared, "canonical", "left_semi").select("id", "canonical", "edges")
+
+
+# -- reference SQL (DuckDB) for testing the jobs above ----------------------------
+
+
+_E = f"({FOLLOW_EDGES_SQL})"
+
+FOLLOW_GRAPH_RANK_SQL = converged_ranks(FOLLOW_EDGES_SQL) + "SELECT vertex, rank FROM ranks"
+
+ITERATE_TEN_ROUNDS_SQL = fixed_round_ranks(FOLLOW_EDGES_SQL, 10) + "SELECT vertex, rank FROM ranks"
+
+SIMPLE_GRAPH_RANK_SQL = (
+    converged_ranks(f"SELECT DISTINCT src, dst FROM {_E} e WHERE src <> dst") + "SELECT vertex, rank FROM ranks"
+)
+
+ACTIVE_SUBGRAPH_RANK_SQL = (
+    converged_ranks(
+        f"""SELECT src, dst FROM {_E} e
+        WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = e.src AND lower(trim(a.status)) <> 'active')
+          AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = e.dst AND lower(trim(a.status)) <> 'active')"""
+    )
+    + "SELECT vertex, rank FROM ranks"
+)
+
+TOP_INFLUENCERS_SQL = converged_ranks(FOLLOW_EDGES_SQL) + """
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, vertex) AS INTEGER) AS place, vertex, rank
+FROM ranks ORDER BY rank DESC, vertex LIMIT 100"""
+
+TOP_INFLUENCERS_PER_COUNTRY_SQL = converged_ranks(FOLLOW_EDGES_SQL) + """
+SELECT country, place, vertex, rank FROM (
+  SELECT upper(trim(a.country)) AS country, r.vertex, r.rank,
+         CAST(row_number() OVER (PARTITION BY upper(trim(a.country)) ORDER BY r.rank DESC, r.vertex) AS INTEGER) AS place
+  FROM ranks r JOIN accounts a ON a.account_id = r.vertex
+  WHERE a.country IS NOT NULL
+) WHERE place <= 10"""
+
+RANKED_ACCOUNT_DIRECTORY_SQL = converged_ranks(FOLLOW_EDGES_SQL) + """
+SELECT r.vertex, r.rank, a.handle, a.display_name, a.status
+FROM ranks r LEFT JOIN accounts a ON a.account_id = r.vertex"""
+
+RANK_SHARE_OF_TOTAL_SQL = converged_ranks(FOLLOW_EDGES_SQL) + """
+SELECT vertex, rank, rank / sum(rank) OVER () AS share,
+       sum(rank) OVER (ORDER BY rank DESC, vertex ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(rank) OVER () AS cumulative
+FROM ranks"""
+
+DANGLING_ACCOUNTS_SQL = converged_ranks(FOLLOW_EDGES_SQL) + f"""
+SELECT d.vertex, d.followers, r.rank FROM (
+  SELECT dst AS vertex, count(*) AS followers FROM {_E} e
+  WHERE dst NOT IN (SELECT src FROM {_E} s) GROUP BY dst
+) d JOIN ranks r USING (vertex)"""
+
+ADJACENCY_LISTS_SQL = f"SELECT src AS vertex, list_sort(list(dst)) AS neighbors FROM {_E} e GROUP BY src"
+
+OUT_DEGREES_SQL = f"""
+SELECT vertex, CAST(count(e.src) AS BIGINT) AS out_degree
+FROM (SELECT src AS vertex FROM {_E} a UNION SELECT dst FROM {_E} b) v
+LEFT JOIN {_E} e ON e.src = v.vertex GROUP BY vertex"""
+
+FOLLOWER_COUNTS_SQL = f"""
+SELECT dst AS vertex, count(*) AS followers, count(DISTINCT src) AS distinct_followers
+FROM {_E} e GROUP BY dst"""
+
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH v AS (SELECT src AS vertex FROM {_E} a UNION SELECT dst FROM {_E} b),
+d AS (SELECT vertex,
+        (SELECT count(*) FROM {_E} e WHERE e.dst = v.vertex) AS indeg,
+        (SELECT count(*) FROM {_E} e WHERE e.src = v.vertex) AS outdeg FROM v)
+SELECT 'in' AS direction, CAST(indeg AS BIGINT) AS degree, count(*) AS vertices FROM d GROUP BY indeg
+UNION ALL
+SELECT 'out', CAST(outdeg AS BIGINT), count(*) FROM d GROUP BY outdeg"""
+
+SOURCE_ONLY_ACCOUNTS_SQL = f"""
+SELECT src AS vertex, count(*) AS following FROM {_E} e
+WHERE src NOT IN (SELECT dst FROM {_E} d) GROUP BY src"""
+
+RECIPROCAL_FOLLOWS_SQL = f"""
+SELECT DISTINCT e.src AS a, e.dst AS b FROM {_E} e JOIN {_E} f ON e.src = f.dst AND e.dst = f.src
+WHERE e.src < e.dst"""
+
+FOLLOW_BACK_RATE_SQL = f"""
+WITH p AS (SELECT DISTINCT src, dst FROM {_E} e WHERE src <> dst)
+SELECT p.dst AS vertex, count(*) AS followers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p q WHERE q.src = p.dst AND q.dst = p.src)) AS followed_back,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p q WHERE q.src = p.dst AND q.dst = p.src)) / count(*) AS rate
+FROM p GROUP BY p.dst"""
+
+VERTICES_WITHOUT_ACCOUNT_SQL = f"""
+WITH v AS (SELECT src AS vertex FROM {_E} a UNION SELECT dst FROM {_E} b)
+SELECT vertex,
+       (SELECT count(*) FROM {_E} e WHERE e.dst = v.vertex) AS in_edges,
+       (SELECT count(*) FROM {_E} e WHERE e.src = v.vertex) AS out_edges
+FROM v WHERE vertex NOT IN (SELECT account_id FROM accounts WHERE account_id IS NOT NULL)"""
+
+DEDUPE_FOLLOW_EDGES_SQL = """
+SELECT src, dst, min(followed_at) AS first_followed_at, count(*) AS copies
+FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst"""
+
+DAILY_NEW_FOLLOWS_SQL = """
+SELECT CAST(timezone('UTC', followed_at) AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT CASE WHEN src IS NOT NULL AND dst IS NOT NULL THEN (src, dst) END) AS distinct_pairs
+FROM follow_edges WHERE followed_at IS NOT NULL GROUP BY 1"""
+
+EDGE_QUALITY_REPORT_SQL = """
+SELECT origin, count(*) AS rows,
+  count(*) FILTER (WHERE src IS NULL OR dst IS NULL) AS null_endpoints,
+  count(*) FILTER (WHERE src = dst) AS self_loops,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT src, dst, followed_at, origin FROM follow_edges g WHERE g.origin IS NOT DISTINCT FROM f.origin)) AS repeated_rows,
+  count(*) FILTER (WHERE src IS NOT NULL AND dst IS NOT NULL)
+    - count(DISTINCT CASE WHEN src IS NOT NULL AND dst IS NOT NULL THEN (src, dst) END) AS repeated_pairs,
+  count(*) FILTER (WHERE followed_at IS NULL) AS null_times
+FROM follow_edges f GROUP BY origin"""
+
+LOOKALIKE_VERTEX_IDS_SQL = f"""
+WITH ends AS (SELECT src AS id FROM {_E} a UNION ALL SELECT dst FROM {_E} b WHERE src <> dst),
+ids AS (SELECT id, count(*) AS edges,
+          CASE WHEN regexp_replace(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '^0+', '') = ''
+                AND regexp_replace(id, '^\\s+|\\s+$', '', 'g') <> '' THEN '0'
+               ELSE regexp_replace(regexp_replace(id, '^\\s+|\\s+$', '', 'g'), '^0+', '') END AS canonical
+        FROM ends GROUP BY id)
+SELECT id, canonical, edges FROM ids
+WHERE canonical IN (SELECT canonical FROM ids GROUP BY canonical HAVING count(*) > 1)"""

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from rankflow.operators.engine import rank_to_convergence
 from rankflow.operators.graph import edge_profile
+from rankflow.plans.reference_sql import (
+    CUSTOMER_SUPPLIER_EDGES_SQL,
+    PART_SUCCESSION_EDGES_SQL,
+    SMALL_LINE_EDGES_SQL,
+    converged_ranks,
+)
 from rankflow.sources import fs
 from rankflow.sources import tables as S
 from rankflow.workspace import new_job_dir
@@ -58,3 +64,32 @@ def derived_graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB) for testing the jobs above ----------------------------
+
+PART_SUCCESSION_RANK_SQL = converged_ranks(SMALL_LINE_EDGES_SQL) + "SELECT vertex, rank FROM ranks"
+
+PART_BASKET_RANK_SQL = converged_ranks(PART_SUCCESSION_EDGES_SQL) + "SELECT vertex, rank FROM ranks"
+
+CUSTOMER_SUPPLIER_RANK_SQL = converged_ranks(CUSTOMER_SUPPLIER_EDGES_SQL) + "SELECT vertex, rank FROM ranks"
+
+
+def _profile_sql(name: str, edges_sql: str) -> str:
+    return f"""
+SELECT '{name}' AS graph,
+  (SELECT count(*) FROM ({edges_sql}) e) AS edges,
+  (SELECT count(*) FROM ({edges_sql}) e) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM ({edges_sql}) e)) AS duplicates,
+  (SELECT count(*) FROM ({edges_sql}) e WHERE src = dst) AS self_loops,
+  (SELECT count(*) FROM (SELECT src FROM ({edges_sql}) a UNION SELECT dst FROM ({edges_sql}) b)) AS vertices,
+  (SELECT count(*) FROM (SELECT dst FROM ({edges_sql}) a EXCEPT SELECT src FROM ({edges_sql}) b)) AS dangling,
+  (SELECT count(*) FROM (SELECT src FROM ({edges_sql}) a EXCEPT SELECT dst FROM ({edges_sql}) b)) AS no_in_edges"""
+
+
+DERIVED_GRAPH_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _profile_sql("basket", PART_SUCCESSION_EDGES_SQL),
+        _profile_sql("sparse", SMALL_LINE_EDGES_SQL),
+        _profile_sql("trade", CUSTOMER_SUPPLIER_EDGES_SQL),
+    ]
+)

@@ -73,3 +73,63 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.max("rank").alias("rank"))
     )
     return C.quantiles(cleaned, "snapshot_id").select("snapshot_id", F.col("q").cast("double"), F.col("value").cast("double"))
+
+
+# -- reference SQL (DuckDB) for testing the jobs above ----------------------------
+
+_SNAPSHOTS = """
+ids AS (SELECT min(snapshot_id) AS a, max(snapshot_id) AS b FROM rank_snapshots),
+clean AS (SELECT snapshot_id, vertex, max(rank) AS rank FROM rank_snapshots
+          WHERE rank IS NOT NULL AND NOT isnan(rank) GROUP BY snapshot_id, vertex),
+sa AS (SELECT vertex, rank FROM clean WHERE snapshot_id = (SELECT a FROM ids)),
+sb AS (SELECT vertex, rank FROM clean WHERE snapshot_id = (SELECT b FROM ids))"""
+
+RANK_DELTAS_SQL = f"""
+WITH {_SNAPSHOTS}
+SELECT coalesce(sa.vertex, sb.vertex) AS vertex, abs(coalesce(sa.rank, 0) - coalesce(sb.rank, 0)) AS delta
+FROM sa FULL JOIN sb ON sa.vertex = sb.vertex"""
+
+MAX_RANK_DELTA_SQL = f"SELECT * FROM ({RANK_DELTAS_SQL}) d ORDER BY delta DESC, vertex LIMIT 1"
+
+RANK_MOVERS_SQL = f"""
+WITH {_SNAPSHOTS},
+both_ AS (SELECT sa.vertex, sa.rank AS rank_a, sb.rank AS rank_b, sb.rank - sa.rank AS change
+          FROM sa JOIN sb ON sa.vertex = sb.vertex)
+SELECT * FROM (
+  SELECT 'up' AS direction, CAST(row_number() OVER (ORDER BY change DESC, vertex) AS INTEGER) AS place,
+         vertex, rank_a, rank_b, change FROM both_ WHERE change > 0
+) WHERE place <= 20
+UNION ALL
+SELECT * FROM (
+  SELECT 'down' AS direction, CAST(row_number() OVER (ORDER BY change ASC, vertex) AS INTEGER) AS place,
+         vertex, rank_a, rank_b, change FROM both_ WHERE change < 0
+) WHERE place <= 20"""
+
+TOP_K_OVERLAP_SQL = f"""
+WITH {_SNAPSHOTS},
+ks AS (SELECT unnest([10, 100, 1000]) AS k),
+ta AS (SELECT vertex, row_number() OVER (ORDER BY rank DESC, vertex) AS p FROM sa),
+tb AS (SELECT vertex, row_number() OVER (ORDER BY rank DESC, vertex) AS p FROM sb)
+SELECT CAST(k AS INTEGER) AS k,
+  (SELECT count(*) FROM ta JOIN tb USING (vertex) WHERE ta.p <= k AND tb.p <= k) AS overlap,
+  (SELECT count(*) FROM ta JOIN tb USING (vertex) WHERE ta.p <= k AND tb.p <= k)
+    / (SELECT count(*) FROM (SELECT vertex FROM ta WHERE p <= k UNION SELECT vertex FROM tb WHERE p <= k)) AS jaccard
+FROM ks"""
+
+SNAPSHOT_RANK_CORRELATION_SQL = f"""
+WITH {_SNAPSHOTS},
+both_ AS (SELECT sa.vertex, sa.rank AS ra, sb.rank AS rb FROM sa JOIN sb ON sa.vertex = sb.vertex),
+pos AS (SELECT rank() OVER (ORDER BY ra) + (count(*) OVER (PARTITION BY ra) - 1) / 2.0 AS pa,
+               rank() OVER (ORDER BY rb) + (count(*) OVER (PARTITION BY rb) - 1) / 2.0 AS pb FROM both_)
+SELECT count(*) AS vertices,
+       CASE WHEN count(*) >= 2 AND stddev_pop(pa) > 0 AND stddev_pop(pb) > 0 THEN corr(pa, pb) END AS spearman
+FROM pos"""
+
+RANK_DECILES_SQL = f"""
+WITH {_SNAPSHOTS},
+n AS (SELECT count(*) AS n FROM sa),
+p AS (SELECT vertex, rank, row_number() OVER (ORDER BY rank DESC, vertex) AS pos FROM sa)
+SELECT vertex, rank, CAST(CASE
+    WHEN pos <= (n % 10) * (n // 10 + 1) THEN ceil(pos / (n // 10 + 1))
+    ELSE (n % 10) + ceil((pos - (n % 10) * (n // 10 + 1)) / greatest(n // 10, 1)) END AS INTEGER) AS decile
+FROM p, n"""
