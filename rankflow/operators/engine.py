@@ -406,13 +406,29 @@ class RankingJob:
             elif c.tolerance is not None and k >= c.max_rounds:
                 self.outcomes[r].failed = True
 
+    def _rounds_per_job(self, active: list[int]) -> int:
+        """Two rounds in one job when no active run tests or stops at the first."""
+        nxt = self.round + 1
+        if all(not self.configs[r].tests_at(nxt) and nxt < self.configs[r].max_rounds for r in active):
+            return 2
+        return 1
+
     def step(self) -> None:
-        """Compute, write and test the next round for the active runs."""
+        """Compute, write and test the next round (or two) for the active runs.
+
+        When the round in between needs no test, two rounds are planned as
+        one job and only the second is written: half the jobs and writes,
+        and the plan still starts from a written round, so its depth is
+        bounded.
+        """
         active = self.active()
-        k = self.round + 1
-        prev = self.read_round(k - 1).where(F.col("run").isin(*active))
+        n = self._rounds_per_job(active)
+        state = self.read_round(self.round).where(F.col("run").isin(*active))
         damping = _by_run({r: self.configs[r] for r in active}, lambda c: float(c.damping))
-        self._write_round(rank_round(prev, self.graph, damping), k)
+        for _ in range(n):
+            state = rank_round(state, self.graph, damping)
+        k = self.round + n
+        self._write_round(state, k)
         self.round = k
         self._test(k)
         self._close_runs(k)
