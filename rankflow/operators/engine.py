@@ -44,7 +44,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -296,6 +296,25 @@ def change_stats(state: DataFrame, runs: list[int]) -> dict[int, tuple[float, st
     return {row["run"]: (row["max_change"], row["vertex"]) for row in rows}
 
 
+def _delta() -> Column:
+    return F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("prev"), F.lit(0.0)))
+
+
+def _change_metrics(runs: list[int]) -> list[Column]:
+    """Per-run largest change and the smallest vertex holding it, as aggregates."""
+    metrics = []
+    for r in runs:
+        mine = F.col("run") == r
+        delta = F.when(mine, _delta())
+        metrics.append(F.max(delta).alias(f"max_{r}"))
+        metrics.append(F.min_by(F.when(mine, F.col("vertex")), F.when(mine, F.struct((-_delta()).alias("d"), F.col("vertex")))).alias(f"arg_{r}"))
+    return metrics
+
+
+def _read_change_metrics(values: dict, runs: list[int]) -> dict[int, tuple[float | None, str | None]]:
+    return {r: (values.get(f"max_{r}"), values.get(f"arg_{r}")) for r in runs}
+
+
 class RankingJob:
     """Runs one or more ranking runs over a prepared graph, round by round.
 
@@ -385,9 +404,10 @@ class RankingJob:
 
     def _test(self, k: int) -> None:
         due = [r for r in self.active() if self.configs[r].tests_at(k)]
-        if not due:
-            return
-        stats = change_stats(self.read_round(k), due)
+        if due:
+            self._record(k, due, change_stats(self.read_round(k), due))
+
+    def _record(self, k: int, due: list[int], stats: dict) -> None:
         for r in due:
             max_change, vertex = stats.get(r, (0.0, None))
             max_change = 0.0 if max_change is None else float(max_change)
@@ -406,31 +426,27 @@ class RankingJob:
             elif c.tolerance is not None and k >= c.max_rounds:
                 self.outcomes[r].failed = True
 
-    def _rounds_per_job(self, active: list[int]) -> int:
-        """Two rounds in one job when no active run tests or stops at the first."""
-        nxt = self.round + 1
-        if all(not self.configs[r].tests_at(nxt) and nxt < self.configs[r].max_rounds for r in active):
-            return 2
-        return 1
-
     def step(self) -> None:
-        """Compute, write and test the next round (or two) for the active runs.
+        """Compute, write and test the next round for the active runs.
 
-        When the round in between needs no test, two rounds are planned as
-        one job and only the second is written: half the jobs and writes,
-        and the plan still starts from a written round, so its depth is
-        bounded.
+        The largest change per testing run is gathered while the round is
+        written (observed metrics of the write job), so a test costs no
+        extra pass over the data.
         """
         active = self.active()
-        n = self._rounds_per_job(active)
-        state = self.read_round(self.round).where(F.col("run").isin(*active))
+        k = self.round + 1
+        prev = self.read_round(k - 1).where(F.col("run").isin(*active))
         damping = _by_run({r: self.configs[r] for r in active}, lambda c: float(c.damping))
-        for _ in range(n):
-            state = rank_round(state, self.graph, damping)
-        k = self.round + n
+        state = rank_round(prev, self.graph, damping)
+        due = [r for r in active if self.configs[r].tests_at(k)]
+        observation = None
+        if due:
+            observation = Observation(f"changes-{k}")
+            state = state.observe(observation, *_change_metrics(due))
         self._write_round(state, k)
         self.round = k
-        self._test(k)
+        if observation is not None:
+            self._record(k, due, _read_change_metrics(observation.get, due))
         self._close_runs(k)
         self._prune()
         self._save_manifest()
