@@ -121,6 +121,7 @@ class RankGraph:
     links: DataFrame  # src, salt, dst, mult  (hash-partitioned on src, salt)
     vertices: DataFrame  # vertex, out_degree, nsplit
     partitions: int
+    sender_rows: int = 0  # rank rows a round sends per run (vertices with out-edges, one per salt)
 
     def release(self) -> None:
         self.links.unpersist()
@@ -159,8 +160,12 @@ def prepare_graph(
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    sizes = vertices.agg(
+        F.count(F.when(F.col("nsplit") > 1, 1)).alias("hot"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("nsplit"))), F.lit(0)).alias("senders"),
+    ).first()
+    n_hot, n_senders = int(sizes["hot"]), int(sizes["senders"])
     hot = vertices.where(F.col("nsplit") > 1).select(F.col("vertex").alias("src"), "nsplit")
-    n_hot = hot.count()
     if n_hot == 0:
         # Always 0, but written over a column so the optimizer keeps ``salt``
         # among the partitioning keys that the join relies on.
@@ -184,7 +189,7 @@ def prepare_graph(
             .checkpoint(eager=True)
         )
     pairs.unpersist()
-    return RankGraph(links=links, vertices=vertices, partitions=nparts)
+    return RankGraph(links=links, vertices=vertices, partitions=nparts, sender_rows=n_senders)
 
 
 @contextmanager
@@ -238,7 +243,27 @@ def initial_state(graph: RankGraph, configs: dict[int, RankConfig]) -> DataFrame
     )
 
 
-def rank_round(state: DataFrame, graph: RankGraph, damping: Column) -> DataFrame:
+# Bytes per rank row sent to the links (run, vertex id, salt, share), for the
+# broadcast size check; ids are assumed short, as follower-network ids are.
+SENDER_ROW_BYTES = 64
+
+
+def _sender_side(senders: DataFrame, graph: RankGraph, runs: int) -> DataFrame:
+    """Broadcast the rank rows when their checked size fits the session's threshold.
+
+    The row count is exact (counted when the graph was built), so the
+    broadcast never grows past the bound; above it the rows are shuffled to
+    the pre-partitioned links and joined by hash.
+    """
+    spark = senders.sparkSession
+    limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or -1)
+    size = graph.sender_rows * max(runs, 1) * SENDER_ROW_BYTES
+    if 0 <= size <= limit:
+        return F.broadcast(senders)
+    return senders.hint("shuffle_hash")
+
+
+def rank_round(state: DataFrame, graph: RankGraph, damping: Column, runs: int = 1) -> DataFrame:
     """One synchronous round on engine state rows; the old rank moves to ``prev``."""
     senders = state.where((F.col("out_degree") > 0) & F.col("rank").isNotNull()).select(
         "run",
@@ -246,7 +271,7 @@ def rank_round(state: DataFrame, graph: RankGraph, damping: Column) -> DataFrame
         F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("unit"),
     )
-    shares = graph.links.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
+    shares = graph.links.join(_sender_side(senders, graph, runs), ["src", "salt"]).select(
         "run",
         F.col("dst").alias("vertex"),
         (F.col("unit") * F.col("mult")).alias("share"),
@@ -437,13 +462,17 @@ class RankingJob:
         k = self.round + 1
         prev = self.read_round(k - 1).where(F.col("run").isin(*active))
         damping = _by_run({r: self.configs[r] for r in active}, lambda c: float(c.damping))
-        state = rank_round(prev, self.graph, damping)
+        state = rank_round(prev, self.graph, damping, runs=len(active))
         due = [r for r in active if self.configs[r].tests_at(k)]
         observation = None
         if due:
             observation = Observation(f"changes-{k}")
             state = state.observe(observation, *_change_metrics(due))
-        self._write_round(state, k)
+        # Round plans have fixed partition counts, no skewed shuffle (hot
+        # sources are salted) and an explicit join choice, so adaptive
+        # re-planning only adds latency to every round.
+        with _static_planning(self.spark):
+            self._write_round(state, k)
         self.round = k
         if observation is not None:
             self._record(k, due, _read_change_metrics(observation.get, due))

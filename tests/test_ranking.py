@@ -167,11 +167,19 @@ def test_state_round_from_lines(spark):
     assert {r[0]: r[1] for r in shares} == {"1": 1.0, "3": 2.0, "5": 1.0, "2": 1.0}
 
 
-def test_round_plan_has_no_python_and_does_not_reshuffle_links(spark, scratch):
+@pytest.mark.parametrize("threshold, hash_exchanges, broadcasts", [("-1", 2, 0), ("10485760", 1, 1)])
+def test_round_plan_has_no_python_and_does_not_reshuffle_links(spark, scratch, threshold, hash_exchanges, broadcasts):
     graph = prepare_graph(edges_df(spark, random_graph(3)))
     job = RankingJob(graph, {0: RankConfig()}, f"{scratch}/run").start()
-    plan = rank_round(job.read_round(0), graph, F.lit(0.85))._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        plan = rank_round(job.read_round(0), graph, F.lit(0.85))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Python" not in plan and "ArrowEval" not in plan
-    # Two exchanges: the rank rows to the links, and the contribution sums.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # Rank rows go to the links (shuffled or broadcast); the sums are shuffled once.
+    assert plan.count("Exchange hashpartitioning") == hash_exchanges
+    assert plan.count("BroadcastExchange") == broadcasts
+    # The link table is scanned in place, never re-shuffled.
     assert "Scan ExistingRDD" in plan
