@@ -96,3 +96,55 @@ def start_after_state(
     )
     job = RankingJob(graph, {0: config}, work_dir)
     return job.start(rows.select(*STATE_SCHEMA.fieldNames()), start_round=saved_round + 1, test_start=True)
+
+
+def init_ranks(edges: DataFrame, initial_rank: float = 1.0) -> DataFrame:
+    """Starting state from ``(src, dst)`` edges: one row per source, its sorted targets and ``initial_rank``.
+
+    Vertices that are only targets get no row yet; they appear after the
+    first round.
+    """
+    return (
+        edges.groupBy(F.col("src").alias("vertex"))
+        .agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
+        .select("vertex", F.lit(float(initial_rank)).alias("rank"), "neighbors")
+    )
+
+
+def state_out_degrees(state: DataFrame) -> DataFrame:
+    """``(vertex, out_degree)``: neighbour count of each state row, 0 for a vertex that follows nobody."""
+    return state.select("vertex", F.size("neighbors").cast("long").alias("out_degree"))
+
+
+def update_ranks(state: DataFrame, incoming: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Apply damping to the summed shares and reattach each vertex's neighbours.
+
+    A vertex that only receives gets an empty neighbour list; a vertex that
+    receives nothing gets ``1 - damping``.
+    """
+    joined = state.select("vertex", "neighbors").join(incoming, "vertex", "full")
+    return joined.select(
+        "vertex",
+        (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
+        F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"),
+    )
+
+
+def iterate_ranks(state: DataFrame, rounds: int, work_dir: str, damping: float = 0.85) -> DataFrame:
+    """Chain ``rounds`` synchronous rounds onto a state; returns ``(vertex, rank, neighbors)``.
+
+    The first round sends from every state row as given; the rest run on the
+    engine's pre-partitioned links, writing each round to ``work_dir``.
+    """
+    graph = graph_from_state(state)
+    job = start_after_state(state, graph, RankConfig.fixed(rounds, damping), saved_round=0, work_dir=work_dir)
+    job.run()
+    graph.release()
+    return job.ranks(0).join(merged_adjacency(state), "vertex", "left").select(
+        "vertex", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
+    )
+
+
+def final_ranking(state: DataFrame) -> DataFrame:
+    """``(vertex, rank)`` of every state row, highest rank first, ties by vertex id."""
+    return state.select("vertex", "rank").orderBy(F.col("rank").desc(), F.col("vertex").asc())

@@ -96,12 +96,7 @@ def init_rank_state(
     out = _out(spark, out_dir, "init_rank_state")
     parsed = classify_edge_lines(S.edge_lines(spark, tables_dir))
     _quarantine(parsed, f"{out}/quarantine")
-    state = (
-        parsed.edges()
-        .groupBy(F.col("src").alias("vertex"))
-        .agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
-        .select("vertex", F.lit(1.0).alias("rank"), "neighbors", F.size("neighbors").cast("long").alias("out_degree"))
-    )
+    state = ST.init_ranks(parsed.edges()).withColumn("out_degree", F.size("neighbors").cast("long"))
     state.write.mode("overwrite").parquet(f"{out}/state_table")
     written = spark.read.parquet(f"{out}/state_table")
     write_rank_state(written, f"{out}/state", num_files)
@@ -212,14 +207,7 @@ def iterate_state_rounds(
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     good = parsed.good().persist()
-    graph = ST.graph_from_state(good)
-    job = ST.start_after_state(good, graph, RankConfig.fixed(rounds), saved_round=0, work_dir=f"{out}/rounds")
-    job.run()
-    graph.release()
-    result = job.ranks(0).join(ST.merged_adjacency(good), "vertex", "left").select(
-        "vertex", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
-    )
-    result.write.mode("overwrite").parquet(f"{out}/state_table")
+    ST.iterate_ranks(good, rounds, work_dir=f"{out}/rounds").write.mode("overwrite").parquet(f"{out}/state_table")
     good.unpersist()
     written = spark.read.parquet(f"{out}/state_table")
     write_rank_state(written, f"{out}/state", 4)
@@ -252,9 +240,9 @@ def finish_ranking(
     out = _out(spark, out_dir, "finish_ranking")
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
-    ranks = parsed.good().select("vertex", "rank")
+    ranks = ST.final_ranking(parsed.good())
     write_ranking(ranks, f"{out}/ranking", num_files=4)
-    return ranks.orderBy(F.col("rank").desc(), F.col("vertex").asc())
+    return ranks
 
 
 def compare_snapshots_max_change(

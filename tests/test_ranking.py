@@ -183,3 +183,19 @@ def test_round_plan_has_no_python_and_does_not_reshuffle_links(spark, scratch, t
     assert plan.count("BroadcastExchange") == broadcasts
     # The link table is scanned in place, never re-shuffled.
     assert "Scan ExistingRDD" in plan
+
+
+def test_state_operators_chain_to_the_published_result(spark, scratch):
+    edges = edges_df(spark, SAMPLE)
+    state = ST.init_ranks(edges)
+    degrees = {r["vertex"]: r["out_degree"] for r in ST.state_out_degrees(state).collect()}
+    assert degrees == {"1": 2, "2": 1, "3": 3, "5": 2}
+    one = ST.update_ranks(state, ST.incoming_rank(ST.rank_contributions(state)))
+    got = {r["vertex"]: (r["rank"], r["neighbors"]) for r in one.collect()}
+    assert got["4"] == (pytest.approx(0.15 + 0.85 * 11 / 6), [])
+    assert got["1"][0] == pytest.approx(0.858333333, abs=1e-9)
+    twelve = ST.iterate_ranks(state, 12, work_dir=f"{scratch}/run")
+    final = ST.final_ranking(twelve).collect()
+    assert [r["vertex"] for r in final] == ["4", "1", "2", "3", "5"]
+    for r in final:
+        assert r["rank"] == pytest.approx(SAMPLE_RANKS[r["vertex"]], abs=1e-6)
