@@ -68,13 +68,15 @@ class CleanEvents:
 def clean_event_table(spark: SparkSession, events: DataFrame, out: str) -> CleanEvents:
     """Stage 1: deduplicate the stream into ``<out>/clean`` and ``<out>/quarantine``."""
     deduped = E.normalize_events(events.withWatermark("ingest_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["event_id"]))
-    for name, part in (("clean", E.valid(deduped)), ("quarantine", E.invalid(deduped))):
-        _run(
-            part.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start(f"{out}/{name}")
-        )
+    queries = [
+        part.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start(f"{out}/{name}")
+        for name, part in (("clean", E.valid(deduped)), ("quarantine", E.invalid(deduped)))
+    ]
+    for query in queries:
+        _run(query)
     return CleanEvents(f"{out}/clean", f"{out}/quarantine")
 
 

@@ -38,12 +38,13 @@ def ingest_edge_files(spark: SparkSession, lines: DataFrame, out: str) -> DataFr
         "edges": parsed.edges().select("file", "line_no", F.col("pair_no").cast("int"), "src", "dst"),
         "quarantine": parsed.quarantine(),
     }
-    for name, df in outputs.items():
-        (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{out}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start(f"{out}/{name}")
-            .awaitTermination()
-        )
+    queries = [
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoints/{name}")
+        .trigger(availableNow=True)
+        .start(f"{out}/{name}")
+        for name, df in outputs.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(f"{out}/edges")

@@ -23,7 +23,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
 
-    def _versions(self) -> list[int]:
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version}"
+
+    def versions(self) -> list[int]:
+        """Complete versions (their write committed), oldest first."""
         out = []
         for name in fs.list_children(self.spark, self.path):
             if name.startswith("v=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
@@ -32,10 +36,10 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` if given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
+        versions = [v for v in self.versions() if before is None or v < before]
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+        return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
 
     def upsert(self, batch_id: int, updates: DataFrame, keep: F.Column | None = None) -> None:
         """Replace the rows whose keys appear in ``updates``; rows failing ``keep`` are deleted."""
@@ -44,9 +48,9 @@ class VersionedTable:
         incoming = updates if keep is None else updates.where(keep)
         names = self.schema.fieldNames()
         merged = untouched.select(*names).unionByName(incoming.select(*names))
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        for old in self._versions()[:-2]:
-            fs.delete_own(self.spark, f"{self.path}/v={old}")
+        merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+        for old in self.versions()[:-2]:
+            fs.delete_own(self.spark, self.version_path(old))
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
