@@ -40,6 +40,7 @@ test round.
 from __future__ import annotations
 
 import json
+import re
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -248,6 +249,17 @@ def initial_state(graph: RankGraph, configs: dict[int, RankConfig]) -> DataFrame
 SENDER_ROW_BYTES = 64
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def _byte_size(text: str) -> int:
+    """A Spark byte-size setting such as ``10MB``, ``10485760b`` or ``-1`` in bytes."""
+    match = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", text or "-1")
+    if not match or match.group(2).lower() not in _UNITS:
+        return -1
+    return int(match.group(1)) * _UNITS[match.group(2).lower()]
+
+
 def _sender_side(senders: DataFrame, graph: RankGraph, runs: int) -> DataFrame:
     """Broadcast the rank rows when their checked size fits the session's threshold.
 
@@ -256,7 +268,7 @@ def _sender_side(senders: DataFrame, graph: RankGraph, runs: int) -> DataFrame:
     the pre-partitioned links and joined by hash.
     """
     spark = senders.sparkSession
-    limit = int(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760") or -1)
+    limit = _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
     size = graph.sender_rows * max(runs, 1) * SENDER_ROW_BYTES
     if 0 <= size <= limit:
         return F.broadcast(senders)
