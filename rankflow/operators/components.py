@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.operators.engine import DEFAULT_MAX_LINKS_PER_KEY, prepare_graph
+from rankflow.operators.engine import DEFAULT_MAX_LINKS_PER_KEY, prepare_graph, sender_side, static_planning
 from rankflow.sources import fs
 from rankflow.workspace import new_job_dir
 
@@ -64,7 +64,7 @@ def weakly_connected_components(
             F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("salt"),
             F.col("label").alias("msg"),
         )
-        messages = graph.links.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
+        messages = graph.links.join(sender_side(senders, graph), ["src", "salt"]).select(
             F.col("dst").alias("vertex"),
             F.lit(None).cast("string").alias("old"),
             F.lit(None).cast("int").alias("nsplit"),
@@ -78,7 +78,8 @@ def weakly_connected_components(
         )
         label = F.least(F.col("old"), F.coalesce(F.col("msg"), F.col("old")))
         nxt = merged.select("vertex", label.alias("label"), (label < F.col("old")).alias("changed"), "nsplit")
-        nxt.write.mode("overwrite").parquet(path(i + 1))
+        with static_planning(spark):
+            nxt.write.mode("overwrite").parquet(path(i + 1))
         fs.delete_own(spark, path(i))
         i += 1
         changed = spark.read.schema(LABEL_SCHEMA).parquet(path(i)).where("changed").limit(1).count()

@@ -179,7 +179,7 @@ def prepare_graph(
                 F.pmod(F.xxhash64("dst"), F.col("nsplit")).cast("int")
             ),
         )
-    with _static_planning(spark):
+    with static_planning(spark):
         # Planned without adaptive execution, the checkpoint records its hash
         # partitioning, so every round's join reuses it instead of
         # re-shuffling the links.  The checkpoint lives in the cluster's
@@ -194,7 +194,8 @@ def prepare_graph(
 
 
 @contextmanager
-def _static_planning(spark: SparkSession):
+def static_planning(spark: SparkSession):
+    """Plan the enclosed actions without adaptive execution (fixed partition counts)."""
     key = "spark.sql.adaptive.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
@@ -260,7 +261,7 @@ def _byte_size(text: str) -> int:
     return int(match.group(1)) * _UNITS[match.group(2).lower()]
 
 
-def _sender_side(senders: DataFrame, graph: RankGraph, runs: int) -> DataFrame:
+def sender_side(senders: DataFrame, graph: RankGraph, runs: int = 1) -> DataFrame:
     """Broadcast the rank rows when their checked size fits the session's threshold.
 
     The row count is exact (counted when the graph was built), so the
@@ -283,7 +284,7 @@ def rank_round(state: DataFrame, graph: RankGraph, damping: Column, runs: int =
         F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("salt"),
         (F.col("rank") / F.col("out_degree")).alias("unit"),
     )
-    shares = graph.links.join(_sender_side(senders, graph, runs), ["src", "salt"]).select(
+    shares = graph.links.join(sender_side(senders, graph, runs), ["src", "salt"]).select(
         "run",
         F.col("dst").alias("vertex"),
         (F.col("unit") * F.col("mult")).alias("share"),
@@ -483,7 +484,7 @@ class RankingJob:
         # Round plans have fixed partition counts, no skewed shuffle (hot
         # sources are salted) and an explicit join choice, so adaptive
         # re-planning only adds latency to every round.
-        with _static_planning(self.spark):
+        with static_planning(self.spark):
             self._write_round(state, k)
         self.round = k
         if observation is not None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.operators import graph as G
@@ -124,9 +124,8 @@ def top_influencers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
     """The ``n`` highest-ranked vertices with their place."""
     ranks, _ = follow_graph_ranks(spark, tables_dir)
     top = ranks.orderBy(*rank_order()).limit(n)
-    return with_global_position(top, rank_order(), "place", partitions=1).select(
-        F.col("place").cast("int"), "vertex", "rank"
-    )
+    # At most n rows reach this window.
+    return top.select(F.row_number().over(Window.orderBy(*rank_order())).cast("int").alias("place"), "vertex", "rank")
 
 
 def top_influencers_per_country(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
