@@ -56,6 +56,9 @@ from rankflow.workspace import new_job_dir, shuffle_partitions
 DEFAULT_MAX_LINKS_PER_KEY = 1_000_000
 # The table of split sources is broadcast only up to this many rows.
 HOT_BROADCAST_ROW_LIMIT = 200_000
+# Bytes of a rank row sent to the links besides its vertex id: run, salt and
+# share, plus row and hash-table overhead in a broadcast relation.
+SENDER_ROW_FIXED_BYTES = 48
 
 STATE_SCHEMA = T.StructType(
     [
@@ -123,6 +126,7 @@ class RankGraph:
     vertices: DataFrame  # vertex, out_degree, nsplit
     partitions: int
     sender_rows: int = 0  # rank rows a round sends per run (vertices with out-edges, one per salt)
+    sender_bytes: int = 0  # their size per run: id bytes plus fixed-width fields, summed
 
     def release(self) -> None:
         self.links.unpersist()
@@ -161,11 +165,16 @@ def prepare_graph(
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    sending = F.col("out_degree") > 0
     sizes = vertices.agg(
         F.count(F.when(F.col("nsplit") > 1, 1)).alias("hot"),
-        F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("nsplit"))), F.lit(0)).alias("senders"),
+        F.coalesce(F.sum(F.when(sending, F.col("nsplit"))), F.lit(0)).alias("senders"),
+        F.coalesce(
+            F.sum(F.when(sending, F.col("nsplit") * (F.octet_length("vertex") + F.lit(SENDER_ROW_FIXED_BYTES)))),
+            F.lit(0),
+        ).alias("sender_bytes"),
     ).first()
-    n_hot, n_senders = int(sizes["hot"]), int(sizes["senders"])
+    n_hot, n_senders, sender_bytes = int(sizes["hot"]), int(sizes["senders"]), int(sizes["sender_bytes"])
     hot = vertices.where(F.col("nsplit") > 1).select(F.col("vertex").alias("src"), "nsplit")
     if n_hot == 0:
         # Always 0, but written over a column so the optimizer keeps ``salt``
@@ -190,7 +199,7 @@ def prepare_graph(
             .checkpoint(eager=True)
         )
     pairs.unpersist()
-    return RankGraph(links=links, vertices=vertices, partitions=nparts, sender_rows=n_senders)
+    return RankGraph(links=links, vertices=vertices, partitions=nparts, sender_rows=n_senders, sender_bytes=sender_bytes)
 
 
 @contextmanager
@@ -245,9 +254,6 @@ def initial_state(graph: RankGraph, configs: dict[int, RankConfig]) -> DataFrame
     )
 
 
-# Bytes per rank row sent to the links (run, vertex id, salt, share), for the
-# broadcast size check; ids are assumed short, as follower-network ids are.
-SENDER_ROW_BYTES = 64
 
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
@@ -264,13 +270,14 @@ def _byte_size(text: str) -> int:
 def sender_side(senders: DataFrame, graph: RankGraph, runs: int = 1) -> DataFrame:
     """Broadcast the rank rows when their checked size fits the session's threshold.
 
-    The row count is exact (counted when the graph was built), so the
-    broadcast never grows past the bound; above it the rows are shuffled to
-    the pre-partitioned links and joined by hash.
+    The size is measured when the graph is built (rows and id bytes of
+    every sending vertex), so the broadcast never grows past the bound;
+    above it the rows are shuffled to the pre-partitioned links and joined
+    by hash.
     """
     spark = senders.sparkSession
     limit = _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
-    size = graph.sender_rows * max(runs, 1) * SENDER_ROW_BYTES
+    size = graph.sender_bytes * max(runs, 1)
     if 0 <= size <= limit:
         return F.broadcast(senders)
     return senders.hint("shuffle_hash")
