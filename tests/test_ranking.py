@@ -14,7 +14,7 @@ from rankflow.operators.engine import (
     rank_to_convergence,
 )
 
-# The published sample graph and its published final ranks (12 rounds).
+# A five-vertex sample graph (a dangling vertex, cycles, a tie) and its ranks at round 12.
 SAMPLE = [("1", "2"), ("1", "3"), ("2", "4"), ("3", "1"), ("3", "4"), ("3", "5"), ("5", "1"), ("5", "4")]
 SAMPLE_RANKS = {"4": 0.5785663, "1": 0.33125407, "3": 0.29083967, "2": 0.29083967, "5": 0.23243742}
 SAMPLE_TRACE = [0.7225, 0.181252170, 0.027937001, 0.005992268, 0.001512763, 0.000350604]
@@ -28,7 +28,7 @@ def as_dict(df):
     return {r["vertex"]: r["rank"] for r in df.collect()}
 
 
-def test_published_sample(spark, scratch):
+def test_sample_graph(spark, scratch):
     ranks, outcome = rank_to_convergence(edges_df(spark, SAMPLE), work_dir=f"{scratch}/run")
     got = as_dict(ranks)
     assert set(got) == set(SAMPLE_RANKS)
@@ -185,7 +185,7 @@ def test_round_plan_has_no_python_and_does_not_reshuffle_links(spark, scratch, t
     assert "Scan ExistingRDD" in plan
 
 
-def test_state_operators_chain_to_the_published_result(spark, scratch):
+def test_state_operators_chain_to_the_sample_result(spark, scratch):
     edges = edges_df(spark, SAMPLE)
     state = ST.init_ranks(edges)
     degrees = {r["vertex"]: r["out_degree"] for r in ST.state_out_degrees(state).collect()}
