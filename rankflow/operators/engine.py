@@ -50,7 +50,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankflow.sources import fs
-from rankflow.workspace import new_job_dir, shuffle_partitions
+from rankflow.workspace import ensure_checkpoint_dir, new_job_dir, shuffle_partitions
 
 # Distinct targets per source above which the source is split over salted keys.
 DEFAULT_MAX_LINKS_PER_KEY = 1_000_000
@@ -145,6 +145,7 @@ def prepare_graph(
     Repeated edges and self-loops count.
     """
     spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     nparts = partitions or shuffle_partitions(spark)
     weight = F.col(mult_col).cast("long") if mult_col else F.lit(1).cast("long")
     pairs = (

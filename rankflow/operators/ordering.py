@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankflow.workspace import shuffle_partitions
+from rankflow.workspace import ensure_checkpoint_dir, shuffle_partitions
 
 
 def with_global_position(
@@ -33,6 +33,7 @@ def with_global_position(
     positions to be deterministic.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     nparts = partitions or shuffle_partitions(spark)
     ranged = (
         df.repartitionByRange(nparts, *order)

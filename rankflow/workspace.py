@@ -6,7 +6,10 @@ Both live under one work root taken from the session:
 
 1. ``rankflow.work.dir`` if the user set it, else
 2. the cluster's checkpoint folder (``SparkContext.getCheckpointDir()``,
-   which follows ``spark.checkpoint.dir``).
+   which follows ``spark.checkpoint.dir``), else
+3. ``_rankflow`` under the session's warehouse folder
+   (``spark.sql.warehouse.dir``), the storage the deployment already shares
+   for tables.
 
 There is deliberately no fallback to a machine-local temporary folder: on a
 cluster such a folder is not visible to other executors and does not survive
@@ -22,18 +25,27 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "rankflow.work.dir"
 
 
+def _warehouse_root(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rankflow"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set under the warehouse only if none is configured."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or _warehouse_root(spark) + "/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder under which jobs write their data."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if checkpoint_dir:
-        return checkpoint_dir.rstrip("/") + "/rankflow"
-    raise RuntimeError(
-        "No shared work folder: set spark.checkpoint.dir (or "
-        f"{WORK_DIR_CONF}) to a folder that every executor can reach."
-    )
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/rankflow"
 
 
 def new_job_dir(spark: SparkSession, job: str) -> str:
