@@ -28,9 +28,6 @@ from rankflow.sources.text import parse_edge_lines as classify_edge_lines
 from rankflow.sources.text import parse_state_lines as classify_state_lines
 from rankflow.workspace import new_job_dir
 
-STATE_SCHEMA_DDL = "vertex STRING, rank DOUBLE, neighbors ARRAY<STRING>"
-
-
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return (out_dir or new_job_dir(spark, job)).rstrip("/")
 
