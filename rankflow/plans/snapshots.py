@@ -64,6 +64,30 @@ def rank_deciles(spark: SparkSession, tables_dir: str, a: int | None = None) ->
     return C.deciles(C.snapshot_ranks(snaps, a))
 
 
+def rank_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vertex, how much its rank moves across all stored ranking snapshots.
+
+    Each snapshot is cleaned as the other snapshot jobs do (null and NaN
+    ranks ignored, the largest of repeated ranks kept).  One row per vertex:
+    the number of snapshots ranking it, its lowest, highest and mean rank,
+    the spread (highest minus lowest) and the population standard deviation.
+    """
+    snaps = S.rank_snapshots(spark, tables_dir)
+    cleaned = (
+        snaps.where(F.col("rank").isNotNull() & ~F.isnan("rank"))
+        .groupBy("snapshot_id", "vertex")
+        .agg(F.max("rank").alias("rank"))
+    )
+    return cleaned.groupBy("vertex").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min("rank").alias("min_rank"),
+        F.max("rank").alias("max_rank"),
+        F.avg("rank").alias("mean_rank"),
+        (F.max("rank") - F.min("rank")).alias("spread"),
+        F.stddev_pop("rank").alias("stddev"),
+    )
+
+
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50/90/99/99.9% rank quantiles of every snapshot."""
     snaps = S.rank_snapshots(spark, tables_dir)
@@ -133,3 +157,10 @@ SELECT vertex, rank, CAST(CASE
     WHEN pos <= (n % 10) * (n // 10 + 1) THEN ceil(pos / (n // 10 + 1))
     ELSE (n % 10) + ceil((pos - (n % 10) * (n // 10 + 1)) / greatest(n // 10, 1)) END AS INTEGER) AS decile
 FROM p, n"""
+
+RANK_STABILITY_SQL = """
+WITH clean AS (SELECT snapshot_id, vertex, max(rank) AS rank FROM rank_snapshots
+               WHERE rank IS NOT NULL AND NOT isnan(rank) GROUP BY snapshot_id, vertex)
+SELECT vertex, count(*) AS snapshots, min(rank) AS min_rank, max(rank) AS max_rank, avg(rank) AS mean_rank,
+       max(rank) - min(rank) AS spread, stddev_pop(rank) AS stddev
+FROM clean GROUP BY vertex"""
