@@ -13,7 +13,7 @@ iteration's labels are written to the job folder, which cuts the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,12 +78,14 @@ def weakly_connected_components(
         )
         label = F.least(F.col("old"), F.coalesce(F.col("msg"), F.col("old")))
         nxt = merged.select("vertex", label.alias("label"), (label < F.col("old")).alias("changed"), "nsplit")
+        # The number of changed labels is gathered while the labels are written.
+        observation = Observation(f"labels-{i + 1}")
+        nxt = nxt.observe(observation, F.count(F.when(F.col("changed"), 1)).alias("changed"))
         with static_planning(spark):
             nxt.write.mode("overwrite").parquet(path(i + 1))
         fs.delete_own(spark, path(i))
         i += 1
-        changed = spark.read.schema(LABEL_SCHEMA).parquet(path(i)).where("changed").limit(1).count()
-        if changed == 0:
+        if not observation.get.get("changed"):
             break
         if i >= max_iterations:
             raise RuntimeError(f"components did not settle within {max_iterations} iterations")
