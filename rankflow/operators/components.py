@@ -1,93 +1,85 @@
-"""Weakly connected components by min-label propagation.
+"""Connected components in about log(n) rounds, by alternating star contractions.
 
-Every vertex starts with its own id as label; each iteration, vertices whose
-label changed in the previous iteration send it along every undirected
-edge, and each vertex keeps the smallest label it has seen.  At the fixed
-point a component's label is its smallest vertex id (code point order).
+The graph is repeatedly rewritten into an equivalent one with shorter paths:
 
-The edges reuse the ranking engine's salted, pre-partitioned link table, so
-a hub adjacent to a tenth of the graph is spread over many join tasks, and
-only *changed* labels are shuffled, so late iterations are cheap.  Each
-iteration's labels are written to the job folder, which cuts the lineage.
+* *large star*: every vertex links its larger neighbours to the smallest
+  vertex it knows;
+* *small star*: every vertex links itself and its smaller neighbours to the
+  smallest of them.
+
+Both keep the components and the number of links, and the distance to the
+smallest vertex of a component shrinks geometrically, so a long chain takes no
+more rounds than a few dozen.  When a round changes nothing, every vertex is
+linked straight to the smallest vertex of its component.
+
+The smallest neighbour is a partial aggregate, so a hub adjacent to a tenth of
+the graph is combined before the shuffle, and the join that hands it out is a
+plain equi-join whose large partitions adaptive execution can split.  Each
+round is written to the job folder, which cuts the lineage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rankflow.operators.engine import DEFAULT_MAX_LINKS_PER_KEY, prepare_graph, sender_side, static_planning
 from rankflow.sources import fs
 from rankflow.workspace import new_job_dir
 
-LABEL_SCHEMA = T.StructType(
-    [
-        T.StructField("vertex", T.StringType(), False),
-        T.StructField("label", T.StringType(), False),
-        T.StructField("changed", T.BooleanType(), False),
-        T.StructField("nsplit", T.IntegerType(), False),
-    ]
-)
-
-
-def weakly_connected_components(
-    edges: DataFrame,
-    work_dir: str | None = None,
-    max_iterations: int = 10_000,
-    max_links_per_key: int = DEFAULT_MAX_LINKS_PER_KEY,
-) -> DataFrame:
-    """``(vertex, component)`` for every vertex of ``edges``; direction is ignored."""
-    spark: SparkSession = edges.sparkSession
-    work_dir = (work_dir or new_job_dir(spark, "components")).rstrip("/")
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    graph = prepare_graph(
-        undirected.where(F.col("src") != F.col("dst")).distinct(), max_links_per_key=max_links_per_key
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """``links`` holds each link once as (high, low); returns the same form."""
+    both = links.select(F.col("high").alias("u"), F.col("low").alias("v")).unionAll(
+        links.select(F.col("low").alias("u"), F.col("high").alias("v"))
     )
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
 
-    def path(i: int) -> str:
-        return f"{work_dir}/labels-{i:05d}"
 
-    every_vertex = undirected.select(F.col("src").alias("vertex")).distinct()
-    start = every_vertex.join(graph.vertices, "vertex", "left").select(
-        "vertex",
-        F.col("vertex").alias("label"),
-        F.lit(True).alias("changed"),
-        F.coalesce("nsplit", F.lit(1)).alias("nsplit"),
-    )
-    start.write.mode("overwrite").parquet(path(0))
-    i = 0
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("high").agg(F.min("low").alias("m"))
+    moved = links.join(smallest, "high").where("low > m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+    return moved.unionAll(smallest.select("high", F.col("m").alias("low"))).distinct()
+
+
+def component_links(links: DataFrame, work_dir: str | None = None) -> tuple[DataFrame, int]:
+    """Link every vertex straight to the smallest vertex of its component.
+
+    ``links`` has two columns of one orderable type.  Returns ``(vertex,
+    component)`` for each vertex that is not itself the smallest of its
+    component, and the number of rounds taken.  Links with a null end and
+    self-links connect nothing and are ignored; no links give an empty result.
+    """
+    spark: SparkSession = links.sparkSession
+    work_dir = (work_dir or new_job_dir(spark, "components")).rstrip("/")
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    current = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    last, rounds = None, 0
     while True:
-        current = spark.read.schema(LABEL_SCHEMA).parquet(path(i))
-        senders = current.where("changed").select(
-            F.col("vertex").alias("src"),
-            F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("salt"),
-            F.col("label").alias("msg"),
-        )
-        messages = graph.links.join(sender_side(senders, graph), ["src", "salt"]).select(
-            F.col("dst").alias("vertex"),
-            F.lit(None).cast("string").alias("old"),
-            F.lit(None).cast("int").alias("nsplit"),
-            "msg",
-        )
-        kept = current.select("vertex", F.col("label").alias("old"), "nsplit", F.lit(None).cast("string").alias("msg"))
-        merged = (
-            kept.unionByName(messages)
-            .groupBy("vertex")
-            .agg(F.min("old").alias("old"), F.max("nsplit").alias("nsplit"), F.min("msg").alias("msg"))
-        )
-        label = F.least(F.col("old"), F.coalesce(F.col("msg"), F.col("old")))
-        nxt = merged.select("vertex", label.alias("label"), (label < F.col("old")).alias("changed"), "nsplit")
-        # The number of changed labels is gathered while the labels are written.
-        observation = Observation(f"labels-{i + 1}")
-        nxt = nxt.observe(observation, F.count(F.when(F.col("changed"), 1)).alias("changed"))
-        with static_planning(spark):
-            nxt.write.mode("overwrite").parquet(path(i + 1))
-        fs.delete_own(spark, path(i))
-        i += 1
-        if not observation.get.get("changed"):
-            break
-        if i >= max_iterations:
-            raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-    graph.release()
-    return spark.read.schema(LABEL_SCHEMA).parquet(path(i)).select("vertex", F.col("label").alias("component"))
+        path = f"{work_dir}/links-{rounds:04d}"
+        seen = Observation(f"links-{rounds}")
+        current.observe(
+            seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("high", "low")).alias("digest")
+        ).write.mode("overwrite").parquet(path)
+        state = (seen.get["n"], seen.get["digest"])
+        if rounds:
+            fs.delete_own(spark, f"{work_dir}/links-{rounds - 1:04d}")
+        written = spark.read.schema(current.schema).parquet(path)
+        if state == last or not state[0]:
+            return written.select(F.col("high").alias("vertex"), F.col("low").alias("component")), rounds
+        last, rounds = state, rounds + 1
+        current = _small_star(_large_star(written))
+
+
+def weakly_connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """``(vertex, component)`` for every vertex of ``edges (src, dst)``; direction is ignored.
+
+    A component is named by its smallest vertex id, in code point order.
+    """
+    every_vertex = (
+        edges.select(F.col("src").alias("vertex")).unionAll(edges.select(F.col("dst").alias("vertex"))).distinct()
+    )
+    linked, _ = component_links(edges.select("src", "dst"), work_dir)
+    return every_vertex.join(linked, "vertex", "left").select(
+        "vertex", F.coalesce("component", "vertex").alias("component")
+    )

@@ -11,9 +11,9 @@ Both live under one work root taken from the session:
    (``spark.sql.warehouse.dir``), the storage the deployment already shares
    for tables.
 
-There is deliberately no fallback to a machine-local temporary folder: on a
-cluster such a folder is not visible to other executors and does not survive
-their loss.
+There is deliberately no fallback to a machine-local folder: on a cluster such
+a folder is not visible to other executors and does not survive their loss.  So
+a cluster session whose only folder is a warehouse on a local disk is refused.
 """
 
 from __future__ import annotations
@@ -25,8 +25,15 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "rankflow.work.dir"
 
 
+class NoSharedFolderError(RuntimeError):
+    """The session names no folder that all executors can read."""
+
+
 def _warehouse_root(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rankflow"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise NoSharedFolderError(f"set spark.checkpoint.dir or {WORK_DIR_CONF} to a shared folder; {warehouse} is local")
+    return warehouse + "/_rankflow"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brute import brute_rank
 from rankflow.operators import events as E
-from rankflow.operators.components import weakly_connected_components
+from rankflow.operators.components import component_links, weakly_connected_components
 from rankflow.operators.compare import deciles, spearman
 from rankflow.operators.ordering import with_global_position
 from rankflow.operators.topk import top_k_per_group
@@ -42,13 +42,29 @@ def test_components_match_union_find(spark, scratch):
     assert got == want
 
 
-def test_components_with_salted_hub(spark, scratch):
-    edges = [("hub", f"x{i}") for i in range(40)] + [("a", "b"), ("c", "a")]
+def test_components_with_a_hub_and_nulls(spark, scratch):
+    edges = [("hub", f"x{i}") for i in range(40)] + [("a", "b"), ("c", "a"), ("c", "a")]
     df = spark.createDataFrame(edges, "src STRING, dst STRING")
-    got = {r["vertex"]: r["component"] for r in weakly_connected_components(df, f"{scratch}/wcc", max_links_per_key=3).collect()}
+    got = {r["vertex"]: r["component"] for r in weakly_connected_components(df, f"{scratch}/wcc").collect()}
     assert got == brute_components(edges)
 
 
+def test_a_long_chain_settles_in_few_rounds(spark, scratch):
+    ids = list(range(100_000))
+    random.Random(1).shuffle(ids)
+    chain = spark.createDataFrame(list(zip(ids[:-1], ids[1:])), "a LONG, b LONG")
+    linked, rounds = component_links(chain, f"{scratch}/chain")
+    assert rounds < 40
+    assert linked.count() == 99_999
+    assert [r["component"] for r in linked.select("component").distinct().collect()] == [0]
+
+
+def test_links_without_two_ends_connect_nothing(spark, scratch):
+    rows = [("a", None), (None, "b"), ("c", "c")]
+    linked, _ = component_links(spark.createDataFrame(rows, "a STRING, b STRING"), f"{scratch}/odd")
+    assert linked.count() == 0
+
+
 def test_global_position_and_running_sum(spark):
     rows = [(f"v{i}", float(i % 5)) for i in range(200)]
     df = spark.createDataFrame(rows, "vertex STRING, rank DOUBLE")
