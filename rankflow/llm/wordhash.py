@@ -16,6 +16,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes hashed at once, which bounds the memory.
+_SLICE = 1 << 20
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -60,7 +62,15 @@ class WordBlock:
     n_texts: int
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        """A 64-bit hash of each word."""
+        out = np.empty(len(self.starts), np.uint64)
+        cuts = np.searchsorted(self.starts, np.arange(0, len(self.data) + _SLICE, _SLICE))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                at = self.starts[a]
+                values = _BYTE_VALUES[self.data[at : self.ends[b - 1]]]
+                out[a:b] = span_hashes(values, self.starts[a:b] - at, self.ends[a:b] - at)
+        return out
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.text_of, minlength=self.n_texts)

@@ -79,7 +79,7 @@ def test_groups_and_survivors_with_odd_rows(spark):
     kept = S.one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect() if r["text"]) == [
-        (3, long_text + " end"), (3, "the same id with other words"), (9, "something else entirely here")
+        (3, "the same id with other words"), (3, long_text + " end"), (9, "something else entirely here")
     ]
     assert kept.count() == len(set(root.values()))
 
