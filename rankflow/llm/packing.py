@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +24,67 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_END_MARKS = b".,;:!?*#$%&|"
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, for a tokenizer that drops white space.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
-    each word is encoded once and remembered.
+    each word is encoded once and remembered here, as little-endian unsigned
+    32-bit numbers.  Where the tokenizer ignores case and splits off final
+    punctuation, words that differ only in these are encoded together, and
+    plain words go straight to its merge table.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, max_words: int = 1_000_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.max_words, self.known = Tokenizer.from_file(path), max_words, {}
+        self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        full = self._full
+        self.ignores_case = full("Ab") == full("aB")
+        self.splits_ends = all(full("ab" + end) == full("ab") + full(end) for end in (*_END_MARKS.decode(), "***", "!?"))
+        self.direct = all(full(w) == self._merged(w) for w in ("the", "zebra", "q", "été", "größe"))
 
     @classmethod
     def shared(cls, path: str) -> WordTokenizer:
         """One per process: later tasks find the words of earlier ones."""
         return _TOKENIZERS.get(path) or _TOKENIZERS.setdefault(path, cls(path))
 
+    def _full(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        letters = word if word.isascii() else self.byte_letters.pre_tokenize_str(word)[0][0]
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.max_words:
+            self.clear()
+        text, body = word.decode(), word.rstrip(_END_MARKS)
+        small = text.lower()
+        if self.splits_ends and len(body) < len(word) and body.decode()[-1:].islower():
+            ids = self[body] + self[word[len(body) :]]
+        elif self.ignores_case and small != text and len(small) == len(text) and text.isalpha() and "Σ" not in text:
+            ids = self[small.encode()]
+        elif self.direct and small == text and text.isalpha() and is_normalized("NFC", text):
+            ids = self._merged(text)
+        else:
+            ids = self._full(text)
+        self[word] = ids
+        return ids
+
     def encode(self, text: bytes) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > self.max_words:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        if self.ignores_case:
+            lowered = text.lower()
+            if not any(s in lowered for s in self.special):
+                text = lowered
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 class Packer:
