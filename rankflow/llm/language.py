@@ -28,7 +28,7 @@ from rankflow.operators.topk import top_k_per_group
 UNKNOWN = "und"
 SLOTS = 1 << 17
 SEGMENT = 256
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -206,10 +206,9 @@ def identified(docs: DataFrame, model: LanguageModel, columns: list[str], text_c
         for batch in batches:
             texts = [t or "" for t in batch.column(len(columns)).to_pylist()]
             lettered = np.array([bool(_LETTER.search(t)) for t in texts], bool)
-            lowered = [t.lower().encode() for t in texts]
             names, scores, stretches = [], [], []
-            for a, b in blocks(lowered, BLOCK_BYTES):
-                words = word_block(lowered[a:b])
+            for a, b in blocks(texts, BLOCK_BYTES):
+                words = word_block([t.lower().encode() for t in texts[a:b]])
                 counts, known = words.counts(), len(model.languages)
                 if not known or not len(words.starts):
                     best, share = np.zeros(b - a, int), np.zeros(b - a)

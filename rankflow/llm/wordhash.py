@@ -86,7 +86,7 @@ def word_block(texts: list[bytes]) -> WordBlock:
     return WordBlock(data, starts, ends, text_of, len(texts))
 
 
-def blocks(texts: Iterable[bytes], max_bytes: int) -> Iterator[tuple[int, int]]:
+def blocks(texts: Iterable[bytes | str], max_bytes: int) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together hold about ``max_bytes``; a longer text is alone in its range."""
     first, size, i = 0, 0, -1
     for i, text in enumerate(texts):
