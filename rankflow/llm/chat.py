@@ -13,9 +13,9 @@ the turn with different stand-in texts share all that comes before and after.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +28,17 @@ TURN_START, TURN_END = "### ", "</turn>\n"
 _STAND_INS = ("a-b", "c-d")
 
 
+@lru_cache(1024)
 def escaped(text: str) -> str:
     r"""``text`` with ``\`` before each ``\``, ``#`` and the slash of ``</``, so that it holds no control string."""
     return re.sub(r"[\\#]|(?<=<)/", r"\\\g<0>", text)
 
 
+@lru_cache(64)
+def _escaped_role(role: str) -> str:
+    return re.sub("[:\n]", r"\\\g<0>", escaped(role))
+
+
 def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
@@ -40,7 +46,7 @@ def unescaped(text: str) -> str:
 def marked_turns(messages: list[Message]) -> str:
     """The default template: ``### role: text</turn>`` per message, one after another."""
     return "".join(
-        TURN_START + re.sub("[:\n]", r"\\\g<0>", escaped(m["role"])) + ": " + escaped(m["text"]) + TURN_END for m in messages
+        TURN_START + _escaped_role(m["role"]) + ": " + escaped(m["text"]) + TURN_END for m in messages
     )
 
 
@@ -51,6 +57,15 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield unescaped(role), unescaped(text)
 
 
+def _shared_start(a: str, b: str) -> int:
+    """Length of the common beginning, by halving the range in doubt."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def located(messages: list[Message], template: Template) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]], int | None]:
     """The rendered conversation, the span of each turn and of each text, and the turn that rewrote history."""
     done, turns, texts = "", [], []
@@ -59,8 +74,8 @@ def located(messages: list[Message], template: Template) -> tuple[str, list[tupl
         if not output.startswith(done):
             return template(messages), [], [], n - 1
         one, other = (template([*messages[: n - 1], {**messages[n - 1], "text": s}]) for s in _STAND_INS)
-        before = len(os.path.commonprefix([one, other]))
-        after = len(os.path.commonprefix([one[before:][::-1], other[before:][::-1]]))
+        before = _shared_start(one, other)
+        after = _shared_start(one[before:][::-1], other[before:][::-1])
         turns.append((len(done), len(output)))
         texts.append((before, len(output) - after))
         done = output
