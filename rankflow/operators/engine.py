@@ -377,6 +377,7 @@ class RankingJob:
         self.outcomes = {r: RunOutcome(r, c) for r, c in self.configs.items()}
         self.round = -1
         self.kept: list[int] = []
+        self.edges_digest: str | None = None
 
     # -- storage ---------------------------------------------------------
     def round_path(self, k: int) -> str:
@@ -400,8 +401,10 @@ class RankingJob:
                 self.kept.remove(k)
 
     def _save_manifest(self) -> None:
+        self.edges_digest = self.edges_digest or edges_digest(self.graph)
         doc = {
             "round": self.round,
+            "edges": self.edges_digest,
             "kept": self.kept,
             "configs": {str(r): asdict(c) for r, c in self.configs.items()},
             "outcomes": {
@@ -539,6 +542,23 @@ class RankingJob:
         return result
 
 
+def edges_digest(graph: RankGraph) -> str:
+    """Tells apart graphs with different edges, by their number of links and a combined hash."""
+    n, combined = graph.links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*graph.links.columns))).first()
+    return f"{n}:{combined}"
+
+
+def _continues(spark: SparkSession, work_dir: str, digest: str, config: RankConfig) -> bool:
+    """Whether ``work_dir`` holds rounds of the same edges and parameters; only the round limit may differ."""
+    text = fs.read_text(spark, f"{work_dir.rstrip('/')}/manifest.json")
+    if text is None:
+        return False
+    doc = json.loads(text)
+    wanted = json.loads(json.dumps(asdict(config)))
+    saved = doc["configs"].get("0", {})
+    return doc.get("edges") == digest and {**saved, "max_rounds": None} == {**wanted, "max_rounds": None}
+
+
 def rank_to_convergence(
     edges: DataFrame,
     config: RankConfig = RankConfig(),
@@ -551,16 +571,23 @@ def rank_to_convergence(
 
     Returns ``(vertex, rank)`` at the stopping round and the run's outcome;
     raises :class:`ConvergenceError` if it does not converge.  With
-    ``resume=True`` and an existing manifest in ``work_dir`` the job
-    continues from its last written round.
+    ``resume=True`` the job continues from the last round in ``work_dir``, if
+    that was written for the same edges and parameters; else it starts afresh.
+    A run that reached its round limit goes on under a higher one.
     """
     spark = edges.sparkSession
     work_dir = work_dir or new_job_dir(spark, "ranking")
     graph = prepare_graph(edges, mult_col=mult_col, max_links_per_key=max_links_per_key)
-    if resume and fs.exists(spark, f"{work_dir.rstrip('/')}/manifest.json"):
+    digest = edges_digest(graph) if resume else None
+    if digest and _continues(spark, work_dir, digest, config):
         job = RankingJob.resume(graph, work_dir)
+        job.configs[0] = job.outcomes[0].config = config
+        job.outcomes[0].failed = job.outcomes[0].failed and job.round >= config.max_rounds
+        job.edges_digest = digest
     else:
-        job = RankingJob(graph, {0: config}, work_dir).start()
+        job = RankingJob(graph, {0: config}, work_dir)
+        job.edges_digest = digest
+        job.start()
     outcome = job.run()[0]
     graph.release()
     return job.ranks(0), outcome

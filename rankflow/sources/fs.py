@@ -28,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stream_source(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The folder to stream a Parquet table from, and the pattern of its file names.
+
+    A table may be one file or, as Spark writes it, a folder of files.  Spark
+    streams only folders, so a single file is picked out of its parent by name.
+    """
+    fs, p = _fs_and_path(spark, table)
+    if fs.getFileStatus(p).isDirectory():
+        return table, "*.parquet"
+    parent, _, name = table.rstrip("/").rpartition("/")
+    return parent, name
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs_and_path(spark, path)

@@ -1,9 +1,7 @@
 """Streaming jobs over the follow-event log.
 
 Stage 1 turns the raw event stream into a clean event table: each
-``event_id`` once (``dropDuplicatesWithinWatermark`` on arrival time, so the
-deduplication state stays bounded while late *event* times are still
-accepted), actions normalized, unknown actions quarantined.  Both outputs are
+``event_id`` once, actions normalized, unknown actions quarantined.  Both outputs are
 Spark's file sink, which commits each micro-batch exactly once through its
 metadata log.
 
@@ -38,16 +36,17 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# Redelivered copies repeat the whole row, arrival time included, so a day of
-# arrival-time slack deduplicates them while bounding the state.
-DEDUPE_DELAY = "1 day"
+#: Files read together.  Each batch rewrites the published tables, so few large batches cost less.
+FILES_PER_BATCH = 1000
 
 
-def event_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The event files landing in ``directory`` as a stream, one file per micro-batch."""
+def event_stream(
+    spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The event files landing in ``directory`` as a stream."""
     return (
         spark.readStream.schema(EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(directory)
     )
@@ -66,8 +65,12 @@ class CleanEvents:
 
 
 def clean_event_table(spark: SparkSession, events: DataFrame, out: str) -> CleanEvents:
-    """Stage 1: deduplicate the stream into ``<out>/clean`` and ``<out>/quarantine``."""
-    deduped = E.normalize_events(events.withWatermark("ingest_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["event_id"]))
+    """Stage 1: deduplicate the stream into ``<out>/clean`` and ``<out>/quarantine``.
+
+    Files may land in any order and events count however late they come, so
+    the state keeps every event id seen: there is no watermark to drop them.
+    """
+    deduped = E.normalize_events(events.dropDuplicates(["event_id"]))
     queries = [
         part.writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/checkpoints/{name}")

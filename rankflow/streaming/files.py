@@ -22,10 +22,11 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def edge_line_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet") -> DataFrame:
+def edge_line_stream(spark: SparkSession, directory: str, file_glob: str = "*.parquet", files_per_batch: int = 1000) -> DataFrame:
+    """The line files landing in ``directory`` as a stream."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("pathGlobFilter", file_glob)
         .parquet(directory)
     )

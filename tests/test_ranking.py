@@ -199,3 +199,23 @@ def test_state_operators_chain_to_the_sample_result(spark, scratch):
     assert [r["vertex"] for r in final] == ["4", "1", "2", "3", "5"]
     for r in final:
         assert r["rank"] == pytest.approx(SAMPLE_RANKS[r["vertex"]], abs=1e-6)
+
+
+def test_saved_rounds_are_not_taken_for_other_edges_or_parameters(spark, scratch):
+    run = f"{scratch}/run"
+    first, _ = rank_to_convergence(edges_df(spark, [("a", "b"), ("b", "a")]), work_dir=run, resume=True)
+    assert set(as_dict(first)) == {"a", "b"}
+    other = edges_df(spark, [("x", "y"), ("y", "z")])
+    ranks, _ = rank_to_convergence(other, work_dir=run, resume=True)
+    assert set(as_dict(ranks)) == {"x", "y", "z"}
+    fresh, _ = rank_to_convergence(other, RankConfig(damping=0.5), work_dir=f"{scratch}/fresh")
+    again, _ = rank_to_convergence(other, RankConfig(damping=0.5), work_dir=run, resume=True)
+    assert as_dict(again) == pytest.approx(as_dict(fresh))
+
+
+def test_a_run_at_its_limit_goes_on_under_a_higher_one(spark, scratch):
+    edges = edges_df(spark, SAMPLE)
+    with pytest.raises(ConvergenceError):
+        rank_to_convergence(edges, RankConfig(max_rounds=4), work_dir=f"{scratch}/run", resume=True)
+    _, outcome = rank_to_convergence(edges, RankConfig(), work_dir=f"{scratch}/run", resume=True)
+    assert outcome.stop_round == 12

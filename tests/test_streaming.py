@@ -1,7 +1,9 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from rankflow.plans import events as jobs
 from rankflow.streaming import events as SE
 from rankflow.streaming.refresh import merge_event_stream
 
@@ -63,3 +65,19 @@ def test_merge_stream_keeps_newest_event_across_batches(spark, scratch):
     pairs = merge_event_stream(spark, base, stream(spark, landing), out)
     assert sorted(tuple(r) for r in pairs.read().collect()) == [("b", "x"), ("c", "x")]
     assert pairs.read().where(F.col("src") == "a").count() == 0
+
+
+def test_a_table_in_one_file_or_several_in_any_order_gives_the_same_events(spark, scratch):
+    rows = [(n, t(n % 20), dt.datetime(2026, 3, 1 + n % 28), f"s{n % 7}", "x", "follow", "web") for n in range(90)]
+    rows += rows[:9]
+    one, several = f"{scratch}/one", f"{scratch}/several"
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/written")
+    file = next(f for f in os.listdir(f"{scratch}/written") if f.endswith(".parquet"))
+    os.makedirs(one)
+    os.rename(f"{scratch}/written/{file}", f"{one}/follow_events.parquet")
+    # The newest arrivals land first.
+    for part in (rows[60:], rows[30:60], rows[:30]):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(f"{several}/follow_events.parquet")
+    for folder in (one, several):
+        clean = jobs.dedupe_follow_events(spark, folder, f"{folder}/job")
+        assert sorted(r["event_id"] for r in clean.collect()) == list(range(90))
