@@ -23,13 +23,33 @@ from rankflow.operators.compare import max_rank_delta, rank_deltas
 from rankflow.operators.engine import RankConfig, rank_to_convergence
 from rankflow.sources import fs
 from rankflow.sources import tables as S
-from rankflow.sources.sinks import read_lines_in_order, write_rank_state, write_ranking
+from rankflow.sources.sinks import OutputHoldsInputError, read_lines_in_order, write_rank_state, write_ranking
 from rankflow.sources.text import parse_edge_lines as classify_edge_lines
 from rankflow.sources.text import parse_state_lines as classify_state_lines
-from rankflow.workspace import new_job_dir
+from rankflow.workspace import new_job_dir, shuffle_partitions
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return (out_dir or new_job_dir(spark, job)).rstrip("/")
+#: Everything that jobs write inside their output folder.
+OUTPUTS = (
+    "quarantine", "counts", "state", "state_table", "next_state", "next_table", "rounds", "ranking", "ranking_text", "deltas",
+    "deltas_table", "max_change",
+)
+
+
+def _out(spark: SparkSession, out_dir: str | None, job: str, tables_dir: str) -> str:
+    """The job's output folder; refused, before anything is written, if one of its outputs would replace the tables."""
+    if out_dir is None:
+        return new_job_dir(spark, job)
+    out, tables = out_dir.rstrip("/"), fs.qualify(spark, tables_dir)
+    for name in OUTPUTS:
+        target = fs.qualify(spark, f"{out}/{name}")
+        if tables == target or tables.startswith(target + "/"):
+            raise OutputHoldsInputError(f"refusing to overwrite {target}: it holds the job's tables")
+    return out
+
+
+def _files(spark: SparkSession, num_files: int | None) -> int:
+    """As many output files as asked for, else as many as the session's shuffle has partitions."""
+    return num_files or shuffle_partitions(spark)
 
 
 def _report(spark: SparkSession, path: str, doc: dict) -> None:
@@ -73,7 +93,7 @@ def parse_edge_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Malformed lines go to ``<out>/quarantine`` and the line counts to
     ``<out>/counts``.
     """
-    out = _out(spark, out_dir, "parse_edge_lines")
+    out = _out(spark, out_dir, "parse_edge_lines", tables_dir)
     parsed = classify_edge_lines(S.edge_lines(spark, tables_dir))
     _quarantine(parsed, f"{out}/quarantine")
     parsed.counts().write.mode("overwrite").parquet(f"{out}/counts")
@@ -87,31 +107,31 @@ def edge_file_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def init_rank_state(
-    spark: SparkSession, tables_dir: str, num_files: int = 4, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, num_files: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """The ``init`` job: edge-list lines to the starting rank state, written as text."""
-    out = _out(spark, out_dir, "init_rank_state")
+    out = _out(spark, out_dir, "init_rank_state", tables_dir)
     parsed = classify_edge_lines(S.edge_lines(spark, tables_dir))
     _quarantine(parsed, f"{out}/quarantine")
     state = ST.init_ranks(parsed.edges()).withColumn("out_degree", F.size("neighbors").cast("long"))
     state.write.mode("overwrite").parquet(f"{out}/state_table")
     written = spark.read.parquet(f"{out}/state_table")
-    write_rank_state(written, f"{out}/state", num_files)
+    write_rank_state(written, f"{out}/state", _files(spark, num_files))
     return written
 
 
-def composite_rank_from_edge_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def composite_rank_from_edge_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None, num_files: int | None = None) -> DataFrame:
     """The ``composite`` job: edge-list lines to the converged ranking, written sorted as text.
 
     ``<out>/rounds`` keeps the last two round states (so a stopped run can
     resume), ``<out>/report.json`` the stopping round, ``<out>/ranking`` the
     globally sorted text.
     """
-    out = _out(spark, out_dir, "composite_rank")
+    out = _out(spark, out_dir, "composite_rank", tables_dir)
     parsed = classify_edge_lines(S.edge_lines(spark, tables_dir))
     _quarantine(parsed, f"{out}/quarantine")
     ranks, outcome = rank_to_convergence(parsed.edges().select("src", "dst"), work_dir=f"{out}/rounds", resume=True)
-    write_ranking(ranks, f"{out}/ranking", num_files=4)
+    write_ranking(ranks, f"{out}/ranking", num_files=_files(spark, num_files))
     _report(spark, f"{out}/report.json", {"stop_round": outcome.stop_round, "max_change": outcome.max_change})
     return ranks
 
@@ -121,7 +141,7 @@ def composite_rank_from_edge_files(spark: SparkSession, tables_dir: str, out_dir
 
 def parse_state_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ``(snapshot, line_no, vertex, rank, neighbors)`` rows from saved state lines."""
-    out = _out(spark, out_dir, "parse_state_lines")
+    out = _out(spark, out_dir, "parse_state_lines", tables_dir)
     parsed = classify_state_lines(S.state_lines(spark, tables_dir))
     _quarantine(parsed, f"{out}/quarantine")
     return parsed.good()
@@ -166,7 +186,7 @@ def rank_contributions(
     spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Each good line's rank split evenly over its neighbour tokens: ``(src, dst, share)``."""
-    out = _out(spark, out_dir, "rank_contributions")
+    out = _out(spark, out_dir, "rank_contributions", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     return ST.rank_contributions(parsed.good())
@@ -176,46 +196,49 @@ def incoming_rank(
     spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """``(vertex, incoming)``: the rank shares reaching each vertex from a saved state."""
-    out = _out(spark, out_dir, "incoming_rank")
+    out = _out(spark, out_dir, "incoming_rank", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     return ST.incoming_rank(ST.rank_contributions(parsed.good()))
 
 
 def rank_one_round(
-    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """The ``iter`` job: one round from a saved state to the next state, written as text."""
-    out = _out(spark, out_dir, "rank_one_round")
+    out = _out(spark, out_dir, "rank_one_round", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     nxt = ST.rank_step_with_neighbors(parsed.good())
     nxt.write.mode("overwrite").parquet(f"{out}/next_table")
     written = spark.read.parquet(f"{out}/next_table")
-    write_rank_state(written, f"{out}/next_state", 4)
+    write_rank_state(written, f"{out}/next_state", _files(spark, num_files))
     return written
 
 
 def iterate_state_rounds(
-    spark: SparkSession, tables_dir: str, snapshot: str | None = None, rounds: int = 2, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot: str | None = None, rounds: int = 2, out_dir: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """``rounds`` chained rounds from a saved state; the last state is written as text."""
-    out = _out(spark, out_dir, "iterate_state_rounds")
+    out = _out(spark, out_dir, "iterate_state_rounds", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     good = parsed.good().persist()
     ST.iterate_ranks(good, rounds, work_dir=f"{out}/rounds").write.mode("overwrite").parquet(f"{out}/state_table")
     good.unpersist()
     written = spark.read.parquet(f"{out}/state_table")
-    write_rank_state(written, f"{out}/state", 4)
+    write_rank_state(written, f"{out}/state", _files(spark, num_files))
     return written
 
 
 def resume_rank_from_state(
-    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Continue a stopped run from a saved ``run-X/round-R`` state to convergence."""
-    out = _out(spark, out_dir, "resume_rank")
+    out = _out(spark, out_dir, "resume_rank", tables_dir)
     snapshot, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     good = parsed.good().persist()
@@ -226,19 +249,20 @@ def resume_rank_from_state(
     good.unpersist()
     ranks = job.ranks(0)
     ranks.write.mode("overwrite").parquet(f"{out}/ranking")
-    write_ranking(spark.read.parquet(f"{out}/ranking"), f"{out}/ranking_text", num_files=4)
+    write_ranking(spark.read.parquet(f"{out}/ranking"), f"{out}/ranking_text", num_files=_files(spark, num_files))
     return spark.read.parquet(f"{out}/ranking")
 
 
 def finish_ranking(
-    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot: str | None = None, out_dir: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """The ``finish`` job: a saved state to its ranking, written as globally sorted text."""
-    out = _out(spark, out_dir, "finish_ranking")
+    out = _out(spark, out_dir, "finish_ranking", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
     ranks = ST.final_ranking(parsed.good())
-    write_ranking(ranks, f"{out}/ranking", num_files=4)
+    write_ranking(ranks, f"{out}/ranking", num_files=_files(spark, num_files))
     return ranks
 
 
@@ -248,13 +272,14 @@ def compare_snapshots_max_change(
     snapshot_a: str | None = None,
     snapshot_b: str | None = None,
     out_dir: str | None = None,
+    num_files: int | None = None,
 ) -> DataFrame:
     """The ``diff`` job: the vertex whose rank changed most between two saved states.
 
     By default it compares the two latest snapshots.  Writes the per-vertex
     deltas as an interim report and the one-line ``vertex<TAB>delta`` report.
     """
-    out = _out(spark, out_dir, "compare_snapshots")
+    out = _out(spark, out_dir, "compare_snapshots", tables_dir)
     lines = S.state_lines(spark, tables_dir)
     if snapshot_a is None or snapshot_b is None:
         names = latest_snapshots(lines, 2)
@@ -268,7 +293,7 @@ def compare_snapshots_max_change(
 
     rank_deltas(side(snapshot_a), side(snapshot_b)).write.mode("overwrite").parquet(f"{out}/deltas_table")
     deltas = spark.read.parquet(f"{out}/deltas_table")
-    write_ranking(deltas, f"{out}/deltas", num_files=4, value_col="delta")
+    write_ranking(deltas, f"{out}/deltas", num_files=_files(spark, num_files), value_col="delta")
     write_ranking(max_rank_delta(deltas), f"{out}/max_change", num_files=1, value_col="delta")
     return spark.read.text(f"{out}/max_change").select(
         F.split("value", "\t").getItem(0).alias("vertex"), F.split("value", "\t").getItem(1).cast("double").alias("delta")
@@ -276,13 +301,13 @@ def compare_snapshots_max_change(
 
 
 def export_rank_state_text(
-    spark: SparkSession, tables_dir: str, snapshot: str | None = None, num_files: int = 4, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot: str | None = None, num_files: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Write a saved state's good lines as tab-separated text and read the files back."""
-    out = _out(spark, out_dir, "export_state")
+    out = _out(spark, out_dir, "export_state", tables_dir)
     _, parsed = _state_of(spark, tables_dir, snapshot)
     _quarantine(parsed, f"{out}/quarantine")
-    write_rank_state(parsed.good().select("vertex", "rank", "neighbors"), f"{out}/state", num_files)
+    write_rank_state(parsed.good().select("vertex", "rank", "neighbors"), f"{out}/state", _files(spark, num_files))
     reread = classify_state_lines(
         spark.read.text(f"{out}/state").select(F.lit("export").alias("file"), F.col("value").alias("line")),
         keys=("file",),
@@ -291,16 +316,16 @@ def export_rank_state_text(
 
 
 def export_ranking_text(
-    spark: SparkSession, tables_dir: str, snapshot_id: int | None = None, num_files: int = 4, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, snapshot_id: int | None = None, num_files: int | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Write a stored ranking snapshot as globally sorted text and read it back with places."""
     from rankflow.operators.compare import snapshot_ranks
 
-    out = _out(spark, out_dir, "export_ranking")
+    out = _out(spark, out_dir, "export_ranking", tables_dir)
     snaps = S.rank_snapshots(spark, tables_dir)
     if snapshot_id is None:
         snapshot_id = snaps.agg(F.min("snapshot_id")).first()[0]
-    write_ranking(snapshot_ranks(snaps, snapshot_id), f"{out}/ranking", num_files)
+    write_ranking(snapshot_ranks(snaps, snapshot_id), f"{out}/ranking", _files(spark, num_files))
     lines = read_lines_in_order(spark, f"{out}/ranking")
     parts = F.split("line", "\t")
     return lines.select(

@@ -1,6 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rankflow.sources.sinks import OutputHoldsInputError
+from rankflow.sources import fs
+from rankflow.plans import text_jobs
 from rankflow.operators.compare import max_rank_delta, rank_deltas
 from rankflow.sources import sinks
 from rankflow.sources.text import parse_edge_lines, parse_state_lines, read_edge_list, read_rank_state
@@ -79,3 +82,22 @@ def test_snapshot_deltas(spark, a, b, deltas, top):
     assert {r["vertex"]: r["delta"] for r in rank_deltas(df(b), df(a)).collect()} == pytest.approx(deltas)
     rows = max_rank_delta(d).collect()
     assert (tuple(rows[0]) if rows else None) == (pytest.approx(top) if top else None) or tuple(rows[0]) == top
+
+
+@pytest.mark.parametrize("output", ["state", "state_table", "quarantine"])
+def test_a_job_refuses_an_output_folder_that_holds_its_tables(spark, scratch, output):
+    tables = f"{scratch}/job/{output}/tables"
+    # Made up for the test: one edge-list line.
+    spark.createDataFrame([("f", 1, "a b")], "file STRING, line_no LONG, line STRING").write.parquet(f"{tables}/edge_lines.parquet")
+    with pytest.raises(OutputHoldsInputError):
+        text_jobs.init_rank_state(spark, tables, out_dir=f"{scratch}/job")
+    assert spark.read.parquet(f"{tables}/edge_lines.parquet").count() == 1
+
+
+def test_text_jobs_write_as_many_files_as_asked_for(spark, scratch):
+    pairs = " ".join(f"v{i} v{(i * 7) % 50}" for i in range(50))
+    spark.createDataFrame([("f", 1, pairs)], "file STRING, line_no LONG, line STRING").write.parquet(f"{scratch}/t/edge_lines.parquet")
+    text_jobs.composite_rank_from_edge_files(spark, f"{scratch}/t", out_dir=f"{scratch}/job", num_files=3)
+    lines = [r["value"].split("\t") for r in spark.read.text(f"{scratch}/job/ranking").collect()]
+    assert len(fs.list_files(spark, f"{scratch}/job/ranking")) == 3
+    assert len(lines) == 50
