@@ -58,10 +58,20 @@ def rank_step(state: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def rank_step_with_neighbors(state: DataFrame, damping: float = 0.85) -> DataFrame:
-    """:func:`rank_step` plus each vertex's merged, sorted neighbour list (empty if none)."""
-    ranks = rank_step(state, damping)
-    return ranks.join(merged_adjacency(state), "vertex", "left").select(
-        "vertex", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
+    """:func:`rank_step` plus each vertex's merged, sorted neighbour list (empty if none).
+
+    Each line is read once: it sends its neighbours to its own vertex and a
+    share of its rank to every neighbour, and one aggregation adds both up.
+    """
+    no_list = F.lit(None).cast("array<string>")
+    own = F.array(F.struct(F.col("vertex").alias("vertex"), F.lit(0.0).alias("share"), F.col("neighbors").alias("list")))
+    share = F.col("rank") / F.size("neighbors")
+    sent = F.transform("neighbors", lambda n: F.struct(n.alias("vertex"), share.alias("share"), no_list.alias("list")))
+    return (
+        state.select(F.inline(F.concat(own, sent)))
+        .groupBy("vertex")
+        .agg(F.sum("share").alias("received"), F.sort_array(F.flatten(F.collect_list("list"))).alias("neighbors"))
+        .select("vertex", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"), "neighbors")
     )
 
 

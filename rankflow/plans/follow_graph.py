@@ -16,6 +16,7 @@ from rankflow.operators import graph as G
 from rankflow.operators.components import weakly_connected_components as wcc
 from rankflow.operators.engine import RankConfig, RankingJob, prepare_graph, rank_to_convergence
 from rankflow.operators.ordering import with_global_position
+from rankflow.operators.skew import spread_join
 from rankflow.operators.topk import top_k_per_group
 from rankflow.plans.reference_sql import FOLLOW_EDGES_SQL, converged_ranks, fixed_round_ranks
 from rankflow.sources import fs
@@ -105,11 +106,11 @@ def active_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     inactive = (
         S.accounts(spark, tables_dir, "account_id", "status")
         .where(F.lower(F.trim("status")) != "active")
-        .select(F.col("account_id").alias("id"))
+        .select("account_id")
     )
     edges = S.follow_edges(spark, tables_dir)
-    edges = edges.join(inactive, edges.src == inactive.id, "left_anti")
-    return edges.join(inactive, edges.dst == inactive.id, "left_anti")
+    edges = spread_join(edges, inactive.withColumnRenamed("account_id", "src"), "src", spread_by="dst", how="left_anti")
+    return spread_join(edges, inactive.withColumnRenamed("account_id", "dst"), "dst", spread_by="src", how="left_anti").select("src", "dst")
 
 
 def active_subgraph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
