@@ -4,27 +4,29 @@ A word ``b`` after ``a`` scores ``count(a b) / count(a)`` if the pair occurs in
 other documents too, else ``0.4 * count(b) / total``.  A document's own pairs do
 not count for it, so it cannot vouch for itself.
 
-The vocabulary holds the words that make up at least one in ``VOCABULARY`` of
-all words, so it has at most that many entries whatever the corpus; all others
-count as one rare word.  Pair counts are a table partitioned by pair.  The
-distinct pairs of each document are joined to it and summed per document.
+Every word and pair counts as itself, however rare.  Those that make up at
+least one in ``COMMON`` of all words are at most that many whatever the corpus,
+so their counts go to every task.  The others are counted in tables partitioned
+by word or pair, where none of them is frequent enough to hold up a task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.llm.tables import saved
 from rankflow.llm.wordhash import WordBlock, blocks, word_block
 
-#: At most this many words can each make up 1/VOCABULARY of all words; their ids fit 16 bits.
-VOCABULARY = 65_000
+#: At most this many words can each make up 1/COMMON of all words; their ids fit 16 bits.
+COMMON = 65_000
 BACKOFF = 0.4
-#: Ids of the beginning of a text and of every word outside the vocabulary.
-START, RARE = 0, 1
+#: Ids of the beginning of a text and of the first common word; other words have their negative hash.
+START, FIRST = 0, 2
+#: Stands after a word in the row that holds its count.
+COUNT = 1
 BLOCK_BYTES = 4 << 20
 
 
@@ -44,31 +46,65 @@ def _record(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def _vocabulary(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of the vocabulary in order, their counts (after those of START and RARE), and the total."""
+def _hashes(words: WordBlock) -> np.ndarray:
+    return (words.hashes() | np.uint64(1 << 63)).view(np.int64)
 
-    def count(batch, a, b, words):
-        value, n = np.unique(words.hashes(), return_counts=True)
-        return _record(word=value.view(np.int64), n=n)
 
-    counts = saved(docs.select("text").mapInArrow(_each_block(0, count), "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") * VOCABULARY >= total).collect()
-    rows = sorted((r["word"] % 2**64, r["n"]) for r in rows)
-    known = np.array([n for _, n in rows], np.int64)
-    return np.array([w for w, _ in rows], np.uint64), np.concatenate(([0, total - known.sum()], known)).astype(np.int64), total
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in the sorted ``table``, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
 
 
-def _pairs(words: WordBlock, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's id, with that of the word before it in the upper 16 bits."""
-    hashes = words.hashes()
-    ids = np.full(len(hashes), RARE, np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        ids = np.where(vocabulary[at] == hashes, at + 2, RARE)
+def _pairs(words: WordBlock, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id of the word before each word, and its own."""
+    hashes = _hashes(words)
+    at, found = _find(common, hashes)
+    ids = np.where(found, at + FIRST, hashes)
     before = np.concatenate(([START], ids[:-1]))[: len(ids)]
     before[np.concatenate(([True], np.diff(words.text_of) != 0))[: len(ids)]] = START
-    return before << 16 | ids
+    return before, ids
+
+
+def _most_common(counts: DataFrame, key: str, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that make up at least 1/COMMON of ``total``, in order, and their counts."""
+    rows = sorted((r[key], r["n"]) for r in counts.where(F.col("n") * COMMON >= total).collect())
+    return np.array([k for k, _ in rows], np.int64), np.array([n for _, n in rows], np.int64)
+
+
+def _count_words(batch, a, b, words):
+    word, n = np.unique(_hashes(words), return_counts=True)
+    return _record(word=word, n=n)
+
+
+def _text_rows(words: WordBlock, common: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, total: int):
+    """``(text, a, b, own, score)``: the pairs of each text that are still to be scored, and how often it has them.
+
+    One more row a text, with START for both words, has its number of words and
+    the summed score of those whose counts are all known here.
+    """
+    before, word = _pairs(words, common)
+    order = np.lexsort((word, before, words.text_of))
+    text, before, word = words.text_of[order].astype(np.int64), before[order], word[order]
+    new = np.concatenate(([True], (np.diff(text) != 0) | (before[1:] != before[:-1]) | (word[1:] != word[:-1])))[: len(text)]
+    first = np.flatnonzero(new)
+    text, before, word, own = text[first], before[first], word[first], np.diff(np.append(first, len(text)))
+    both = (before >= START) & (word >= FIRST)
+    at, found = _find(pairs, np.where(both, before << 16 | word, -1))
+    here = both & (found | (before == START))
+    t, a, b, n = text[here], before[here], word[here], own[here]
+    others = np.where(a == START, 0, pair_counts[at[here]] - n if len(pairs) else 0)
+    score = np.log(BACKOFF * counts[b - FIRST] / total) if len(b) else np.zeros(0)
+    seen = others > 0
+    score[seen] = np.log(others[seen] / counts[a[seen] - FIRST])
+    every, rest = np.arange(words.n_texts), ~here
+    none = np.full(words.n_texts, START)
+    return (
+        np.concatenate((every, text[rest])), np.concatenate((none, before[rest])), np.concatenate((none, word[rest])),
+        np.concatenate((words.counts(), own[rest])), np.concatenate((np.bincount(t, score * n, words.n_texts), np.zeros(rest.sum()))),
+    )
 
 
 def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,36 +115,63 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     and text give one row with the words of all; other texts that share an id
     have their own.
     """
-    columns = (F.col(id_col).cast("bigint").alias("doc"), F.hash(F.col(text_col)).alias("tag"), F.col(text_col).alias("text"))
-    keyed = docs.select(*columns)
-    vocabulary, counts, total = _vocabulary(keyed)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batch, a, b, words):
-        pair, n = np.unique(_pairs(words, shared.value), return_counts=True)
+    spark = docs.sparkSession
+    keyed = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.hash(F.col(text_col)).alias("tag"), F.col(text_col).alias("text"))
+    texts = keyed.select("text")
+    word_counts = saved(texts.mapInArrow(_each_block(0, _count_words), "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = word_counts.agg(F.sum("n")).first()[0] or 0
+    common, counts = _most_common(word_counts, "word", total)
+    shared = spark.sparkContext.broadcast((common, counts))
+
+    def count_pairs(batch, a, b, words):
+        before, word = _pairs(words, shared.value[0])
+        both = (before >= FIRST) & (word >= FIRST)
+        pair, n = np.unique(before[both] << 16 | word[both], return_counts=True)
         return _record(pair=pair, n=n)
 
+    pair_counts = texts.mapInArrow(_each_block(0, count_pairs), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
+    shared_pairs = spark.sparkContext.broadcast(_most_common(pair_counts, "pair", total))
+
     def per_text(batch, a, b, words):
-        both, n = np.unique(words.text_of.astype(np.int64) << 32 | _pairs(words, shared.value), return_counts=True)
-        text = np.concatenate((both >> 32, np.arange(b - a)))
-        # A row without a pair for every text keeps those without words.
-        pair = np.concatenate((both & 0xFFFFFFFF, np.full(b - a, -1)))
+        text, before, word, own, score = _text_rows(words, *shared.value, *shared_pairs.value, total)
         doc, tag = (batch.column(i).slice(a, b - a).take(pa.array(text)) for i in (0, 1))
-        return pa.RecordBatch.from_arrays([doc, tag, pa.array(pair), pa.array(np.concatenate((n, np.zeros(b - a, n.dtype))).astype(np.int32))], names=["doc", "tag", "pair", "own"])
-
-    words = docs.sparkSession.createDataFrame([(i, int(n)) for i, n in enumerate(counts.tolist())], "id LONG, n LONG")
-    before, word = words.select(F.col("id").alias("a"), F.col("n").alias("n_a")), words.select(F.col("id").alias("b"), F.col("n").alias("n_b"))
-    table = (
-        keyed.select("text").mapInArrow(_each_block(0, count), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
-        .withColumn("a", F.shiftright("pair", 16)).withColumn("b", F.col("pair").bitwiseAND(F.lit(0xFFFF)))
-        .join(F.broadcast(before), "a").join(F.broadcast(word), "b")
-        .select("pair", "n", "n_a", F.log(BACKOFF * F.col("n_b") / max(total, 1)).alias("backoff"))
+        return _record(doc=doc, tag=tag, a=before, b=word, own=own, score=score)
+
+    rare = word_counts.where(F.col("n") * COMMON < total)
+    rows = keyed.mapInArrow(_each_block(2, per_text), "doc BIGINT, tag INT, a BIGINT, b BIGINT, own BIGINT, score DOUBLE").unionByName(
+        rare.select(F.col("word").alias("a"), F.lit(COUNT).cast("bigint").alias("b"), F.col("n").alias("own")), allowMissingColumns=True
+    )
+    a, b, own, text_row = F.col("a"), F.col("b"), F.col("own"), F.col("b") == START
+    # Pairs meet at their first rare word, where its count is too; without one, at the pair.
+    text_key = F.shiftrightunsigned(F.xxhash64("doc", "tag"), 1)
+    place = F.when(a < 0, a).when(b < 0, b).when(text_row, text_key).otherwise(F.shiftleft(a, 16).bitwiseOR(b))
+    at_place = Window.partitionBy("place")
+    rows = (
+        rows.repartition(place).withColumn("place", place)
+        .withColumn("n_pair", F.sum("own").over(Window.partitionBy("place", "a", "b")))
+        .withColumn("n_place", F.max(F.when(b == COUNT, own)).over(at_place)).where(b != COUNT)
+    )
+    ids = spark.createDataFrame([(i + FIRST, n) for i, n in enumerate(counts.tolist())], "id LONG, n LONG")
+    for side in ("a", "b"):
+        rows = rows.join(F.broadcast(ids.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"))), side, "left")
+    others = F.col("n_pair") - own
+    backoff = lambda n: F.log(BACKOFF * n / F.lit(max(total, 1)))
+    seen = (a != START) & (others > 0)
+    pair_score = F.when(seen, F.log(others / F.when(a < 0, F.col("n_place")).otherwise(F.col("n_a")))).otherwise(
+        backoff(F.when(b < 0, F.col("n_place")).otherwise(F.col("n_b")))
+    )
+    # A rare word that backs off after another rare word has its count elsewhere.
+    away = (a < 0) & (b < 0) & ~seen
+    parts = (
+        rows.withColumn("word", F.when(away, b).otherwise(text_key)).groupBy("doc", "tag", "word")
+        .agg(
+            F.sum(F.when(text_row, own).otherwise(0)).alias("n_words"), F.sum(F.when(away, own).otherwise(0)).alias("own"),
+            F.sum(F.when(text_row, F.col("score")).when(away, 0.0).otherwise(pair_score * own)).alias("score"),
+        )
+        .join(rare, "word", "left")
     )
-    found = keyed.mapInArrow(_each_block(2, per_text), "doc BIGINT, tag INT, pair BIGINT, own INT").join(table, "pair", "left")
-    others = F.col("n") - F.col("own")
-    score = F.when((others > 0) & (F.col("n_a") > 0), F.log(others / F.col("n_a"))).otherwise(F.col("backoff"))
     return (
-        found.groupBy("doc", "tag").agg(F.sum("own").alias("n_words"), F.sum(score * F.col("own")).alias("total"))
+        parts.groupBy("doc", "tag").agg(F.sum("n_words").alias("n_words"), F.sum(F.col("score") + F.coalesce(backoff(F.col("n")) * F.col("own"), F.lit(0.0))).alias("total"))
         .select(F.col("doc").alias(id_col), "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("log_score"))
     )
 

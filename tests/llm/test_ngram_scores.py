@@ -7,12 +7,9 @@ import pytest
 from rankflow.llm import ngram_scores as N
 
 
-def expected(rows, vocabulary_size):
-    words = {(i, t): (t or "").lower().split() for i, t in rows}
-    total = Counter(w for w_ in words.values() for w in w_)
-    size = sum(total.values())
-    known = {w for w, n in total.items() if n * vocabulary_size >= size}
-    texts = {k: [w if w in known else None for w in ws] for k, ws in words.items()}
+def expected(rows):
+    texts = {(i, t): (t or "").lower().split() for i, t in rows}
+    size = sum(map(len, texts.values()))
     single = Counter(w for ws in texts.values() for w in ws)
     pairs = Counter(p for ws in texts.values() for p in zip(ws, ws[1:]))
     out = []
@@ -25,16 +22,27 @@ def expected(rows, vocabulary_size):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("vocabulary_size", [65_000, 20])
-def test_matches_a_plain_count(spark, monkeypatch, vocabulary_size):
-    monkeypatch.setattr(N, "VOCABULARY", vocabulary_size)
+@pytest.mark.parametrize("common", [65_000, 20, 3])
+def test_matches_a_plain_count(spark, monkeypatch, common):
+    monkeypatch.setattr(N, "COMMON", common)
     monkeypatch.setattr(N, "BLOCK_BYTES", 500)
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choice("a b C d e f rare1 rare2 é".split()) for _ in range(rng.randint(1, 40)))) for i in range(80)]
     rows += [(100, None), (101, ""), (102, "one"), (5, "another text with id five"), (103, "long " * 20_000)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id LONG, text STRING, n INT")
     got = sorted(((r[0], r[1], None if r[2] is None else round(r[2], 6)) for r in N.scored(docs).collect()), key=str)
-    assert got == expected(rows, vocabulary_size)
+    assert got == expected(rows)
+
+
+def test_rare_words_are_not_mistaken_for_each_other(spark):
+    """Words never seen elsewhere score below a phrase that others share, in a corpus of more words than ids."""
+    usual = [(i, "the usual words of a text " * 400) for i in range(60)]
+    unseen = [(i, " ".join(f"w{i}x{n}" for n in range(20))) for i in range(100, 200)]
+    docs = spark.createDataFrame(usual + unseen + [(300, "seldom seen phrase"), (301, "seldom seen phrase")], "doc_id LONG, text STRING")
+    got = {r["doc_id"]: r["log_score"] for r in N.scored(docs).collect()}
+    total = 60 * 2400 + 100 * 20 + 6
+    assert all(math.isclose(got[i], math.log(0.4 / total)) for i in range(100, 200))
+    assert math.isclose(got[300], (math.log(0.4 * 2 / total) + 2 * math.log(1 / 2)) / 3)
 
 
 def test_no_documents(spark):
