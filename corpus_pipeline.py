@@ -21,8 +21,14 @@ from rankflow.llm.tables import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language; those without text or letters have none."""
+    """Documents with a language; those without text or letters have none.
+
+    If no document has a label in ``lang``, no language can be learned, and
+    every document with a letter stays.
+    """
     model = language.learned(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identified(docs, model, docs.columns).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
