@@ -21,7 +21,18 @@ from rankflow.llm.tables import saved
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|ghp|pk)[-_][0-9A-Za-z]{20,64})(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[\p{N}])"
-PHONE = r"(?<![\p{N}])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{N}])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![\p{N}])"
+#: Numbers with a country code or an area code in brackets.
+_MARKED_PHONE = (
+    r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{N}])|\([0-9]{3}\)[ .-]?[0-9]{3}(?:[ -][0-9]{2}){2}(?![\p{N}])"
+    r"|\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:[0-9][ .-])?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){2,3}(?![\p{N}])"
+)
+#: National numbers, known by their groups: 3-3-4 or 3-3-2-2 digits, or a 0 that begins five pairs or an area code.
+_NATIONAL_PHONE = (
+    r"(?<![\p{N}][.,/-])(?:(?:[18][ .-])?(?:[0-9]{3}(?:[.-][0-9]{3}[ .-]| [0-9]{3}[.-])[0-9]{4}|[0-9]{3}[ -][0-9]{3}-[0-9]{2}-[0-9]{2})"
+    r"|(?:[18] |(?<![\p{N}] ))[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}(?! [0-9]{3})"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[1-9][0-9]{1,4}(?: ?/ ?|[ -])[0-9](?:[ -]?[0-9]){5,7}(?:-[0-9]{1,5})?)(?![\p{N}]|[.,/-][\p{N}])"
+)
+PHONE = rf"(?<![\p{{N}}])(?=[0-9(+])(?:{_MARKED_PHONE}|{_NATIONAL_PHONE})"
 NUMBER = r"(?<![\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\p{N}])"
 #: Titles by gender.
 MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Sr|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"

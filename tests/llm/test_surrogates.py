@@ -32,6 +32,28 @@ def test_types_formats_and_coreference(spark):
     assert man in S.GIVEN["man-latin"] and surname == again
 
 
+def test_phone_numbers_of_many_countries(spark):
+    # Made up for the test.
+    phones = [
+        "499-555-6503", "499.555.6503", "499 555 6503", "499 555-6503", "1-499-555-6503", "030 12345678", "030/12345678-15", "0171 1234567", "020 7946 0958",
+        "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+49 (0)30 12345678", "+49 30 12345678", "8 499 555-65-03", "(499) 555-65-03",
+    ]
+    got = dict(replaced(spark, [(i, f"Call {p}, or {p}.") for i, p in enumerate(phones)]))
+    for i, p in enumerate(phones):
+        first, second = re.fullmatch(r"Call (.+), or (.+)\.", got[i]).groups()
+        assert first == second and re.sub("[0-9]", "9", first) == re.sub("[0-9]", "9", p)
+        assert sum(a != b for a, b in zip(first, p)) > 4, p
+
+
+def test_dates_versions_and_figures_stay(spark):
+    texts = [
+        "2024-01-15 10:30:00", "15.01.2024", "01/02/2024", "01-02-2024", "2019-2020", "from 0930-1130", "version 10.0.19041", "v1.2.3", "1.499.555.6503.2", "3.14159",
+        "1 000 000", "12 345 678", "1.234.567", "1,234,567.89", "12345678", "128 256 512 1024", "0.123 456 789", "pages 112-115, 120", "978-3-16-148410-0",
+    ]
+    rows = [(i, f"on {t} there") for i, t in enumerate(texts)]
+    assert replaced(spark, rows) == sorted(rows, key=str)
+
+
 def test_clean_and_odd_texts_stay(spark):
     long_text = "plain words, version 2.0 of 1999 " * 5000
     rows = [(1, None), (2, ""), (3, "a@b and 12-34, v1.2.3.4.5"), (4, long_text), (None, "no id")]
