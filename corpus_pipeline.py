@@ -2,7 +2,7 @@
 
 Each stage takes all documents that the stage before it kept:
 
-1. language: documents in no recognizable language go;
+1. language: documents without a letter go;
 2. near duplicates: one document of each group stays;
 3. personal data: replaced by consistent stand-ins;
 4. mix: documents are dropped or repeated until sources have their weights;
@@ -21,10 +21,11 @@ from rankflow.llm.tables import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language; those without text or letters have none.
+    """Documents with a letter, as all others have no language.
 
-    If no document has a label in ``lang``, no language can be learned, and
-    every document with a letter stays.
+    A text in a language that the labels do not cover counts as the nearest one
+    they do, and stays.  If no document has a label in ``lang``, no language can
+    be learned, and every document with a letter stays.
     """
     model = language.learned(docs)
     if not model.languages:
