@@ -36,7 +36,8 @@ def test_held_out_accuracy_and_word_runs(spark):
     model = L.learned(spark.createDataFrame(made_up_docs(200, 1) + [(900, None, "a"), (901, "bak", None), (None, "x", "a")], columns))
     assert model.languages == ["a", "b"]
     fresh = made_up_docs(200, 2)
-    got = L.identified(spark.createDataFrame(fresh, columns), model, ["lang"]).collect()
+    got = L.identified(spark.createDataFrame(fresh, columns), model, ["text", "lang"]).collect()
+    assert sorted(r["text"] for r in got) == sorted(t for _, t, _ in fresh)
     assert np.mean([r["lang"] == r["lang_pred"] for r in got]) > 0.98
     assert all(0 <= r["score"] <= 1 for r in got)
     mixed = spark.createDataFrame([(1, "bakdok tok mikbak dok tokmik onia ariaelia umea eliaonia aria", "x")], columns)
@@ -46,10 +47,10 @@ def test_held_out_accuracy_and_word_runs(spark):
 
 def test_odd_texts_and_no_labels(spark):
     columns = "doc_id LONG, text STRING, score STRING"
-    rows = [(1, None, ""), (2, "", ""), (3, "12 !? 3", ""), (4, "bak " * 30_000, ""), (4, "bak " * 30_000, "")]
+    rows = [(1, None, ""), (2, "", ""), (3, "12 !? 3", ""), (3, "½ ② Ⅳ", ""), (4, "bak " * 30_000, ""), (4, "bak " * 30_000, "")]
     model = L.learned(spark.createDataFrame(made_up_docs(60, 3), "doc_id LONG, text STRING, lang STRING"))
     got = [(r["lang_pred"], r["score"] > 0.9) for r in L.identified(spark.createDataFrame(rows, columns), model, ["doc_id"]).collect()]
-    assert got == [("und", False)] * 3 + [("a", True)] * 2
+    assert got == [("und", False)] * 4 + [("a", True)] * 2
     nothing = L.learned(spark.createDataFrame([], "doc_id LONG, text STRING, lang STRING"))
-    assert [r["lang_pred"] for r in L.identified(spark.createDataFrame(rows, columns), nothing, ["doc_id"]).collect()] == ["und"] * 5
+    assert [r["lang_pred"] for r in L.identified(spark.createDataFrame(rows, columns), nothing, ["doc_id"]).collect()] == ["und"] * 6
     assert L.identified(spark.createDataFrame([], columns), model, ["doc_id"]).collect() == []
