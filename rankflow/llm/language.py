@@ -14,7 +14,6 @@ number of steps independent of a text's length.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,8 @@ UNKNOWN = "und"
 SLOTS = 1 << 17
 SEGMENT = 256
 BLOCK_BYTES = 2 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+#: Rows handled at once, which bounds the memory beside the batch itself.
+ROWS_AT_ONCE = 1000
 
 
 def _features(words: WordBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +190,10 @@ def identified(docs: DataFrame, model: LanguageModel, columns: list[str], text_c
     ``runs`` lists the stretches of words of one language as (lang, first word,
     number of words).
     """
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns], F.col(text_col).alias("_text"))
+    kept = [F.col(f"`{c}`") for c in columns]
+    # A text that is kept anyway goes to Python once only.
+    at = columns.index(text_col) if text_col in columns else len(columns)
+    rows = docs.select(*kept, *[F.col(f"`{text_col}`").alias("_text")] * (at == len(columns)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     runs_type = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("n", pa.int64())]))
 
@@ -203,9 +206,9 @@ def identified(docs: DataFrame, model: LanguageModel, columns: list[str], text_c
 
     def run(batches):
         model = shared.value
-        for batch in batches:
-            texts = [t or "" for t in batch.column(len(columns)).to_pylist()]
-            lettered = np.array([bool(_LETTER.search(t)) for t in texts], bool)
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            lettered = np.array([any(map(str.isalpha, t)) for t in texts], bool)
             names, scores, stretches = [], [], []
             for a, b in blocks(texts, BLOCK_BYTES):
                 words = word_block([t.lower().encode() for t in texts[a:b]])
@@ -223,11 +226,11 @@ def identified(docs: DataFrame, model: LanguageModel, columns: list[str], text_c
                 ok = lettered[a:b] & (known > 0)
                 names += [model.languages[i] if k else UNKNOWN for i, k in zip(best.tolist(), ok.tolist())]
                 scores.append(np.where(ok, np.clip(share, 0, 1), 0.0))
-            out = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())]
+            out = [*batch.columns[: len(columns)], pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())]
             extra = [pa.array(stretches, runs_type)] if word_runs else []
             yield pa.RecordBatch.from_arrays(out + extra, names=[*columns, "lang_pred", "score", *["runs"] * word_runs])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[: len(columns)])
     runs_field = ", runs ARRAY<STRUCT<lang: STRING, start: BIGINT, n: BIGINT>>" if word_runs else ""
     return rows.mapInArrow(run, f"{fields}, lang_pred STRING, score DOUBLE{runs_field}")
 
