@@ -6,8 +6,8 @@ recovered from the ranks: a token's last merge joins the two parts that the
 lower ranks leave of it.
 
 No match of the split pattern goes on from another character into white space,
-so a text falls into stretches of white space and what follows, and each
-stretch is encoded by itself.  Frequent ones are encoded once per process.
+or from a letter into punctuation.  So a text falls into stretches, which are
+encoded each by itself.  Frequent ones are encoded once per process.
 
 A token may hold a part of a character.  Its offset is then that of the
 character, and decoding joins the bytes before it reads characters.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 #: How a text is split before merging; no token crosses a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: Letters to every library; a run of them that ASCII punctuation ends is one match, or the end of one.
+_LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u021f"
+_LATIN_END = "\u0220"
+_STRETCH = re.compile(f"[{_WHITE}]*[{_LATIN}]+(?=[!-/:-@])|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: Stretches remembered per process, and the longest of them in characters.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 32
 _OUT_BYTES = 1 << 22
 _ENCODERS: dict[int, StretchEncoder] = {}
 
@@ -41,6 +45,9 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+_CHARACTERS = dict(enumerate(byte_characters()))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ranks from lines of base64 text and a number."""
     with open(path, "rb") as lines:
@@ -72,13 +79,18 @@ def tokenizer_json(path: str) -> str:
 
 
 class StretchEncoder(dict):
-    """The ids of each stretch of text, the offsets of its tokens and its length."""
+    """The ids of each stretch of text, as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.merge = self.tokenizer.model.tokenize
+        #: Bytes of each token; one character stands for each of them.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token)
 
     @classmethod
     def shared(cls, tokenizer: str) -> StretchEncoder:
@@ -88,9 +100,14 @@ class StretchEncoder(dict):
             _ENCODERS[key] = cls(tokenizer)
         return _ENCODERS[key]
 
-    def __missing__(self, stretch: str) -> tuple[bytes, bytes, int]:
-        found = self.tokenizer.encode(stretch, add_special_tokens=False)
-        out = np.array(found.ids, "<u4").tobytes(), np.array([a for a, _ in found.offsets], "<u4").tobytes(), len(stretch)
+    def __missing__(self, stretch: str) -> bytes:
+        word = stretch[1:] if stretch[0] == " " else stretch
+        if word.isalpha() and max(word) < _LATIN_END:
+            # One match of the split pattern, which only needs merging.
+            ids = [t.id for t in self.merge(stretch.encode().decode("latin-1").translate(_CHARACTERS))]
+        else:
+            ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
+        out = struct.pack(f"<{len(ids)}I", *ids)
         if len(stretch) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -99,13 +116,11 @@ class StretchEncoder(dict):
 
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """The ids of a text and the character at which each token starts, as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b"", b""
-        ids, offsets, lengths = zip(*map(self.__getitem__, _STRETCH.findall(text)))
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        ends = np.cumsum(lengths)
-        starts = np.repeat(ends - lengths, counts) + np.frombuffer(b"".join(offsets), "<u4")
-        return b"".join(ids), starts.astype("<u4").tobytes()
+        ids = b"".join(map(self.__getitem__, _STRETCH.findall(text)))
+        sizes = self.sizes[np.frombuffer(ids, "<u4")]
+        first_bytes = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+        character_of_byte = np.cumsum(first_bytes, dtype="<u4") - np.uint32(1)
+        return ids, character_of_byte[np.cumsum(sizes) - sizes].tobytes()
 
 
 def _in_batches(make, n_columns: int):
