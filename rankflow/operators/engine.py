@@ -14,63 +14,51 @@ and the rank of a vertex with no out-edge is lost, not redistributed.
 
 Plan shape, chosen for graphs with billions of edges:
 
-* The graph is reduced once to a link table ``(src, salt, dst, mult)``:
-  repeated edges collapse into one row with a multiplicity, so every later
-  round moves one row per distinct pair.  The table is hash-partitioned on
-  ``(src, salt)`` and persisted, so no round ever shuffles it again.
-* A source with more than ``max_links_per_key`` distinct targets is split
-  into ``nsplit`` salted keys (``salt = pmod(xxhash64(dst), nsplit)``) and
-  its rank row is replicated once per salt, so a vertex following a third
-  of the graph is spread over many join tasks instead of one.
-* Each round shuffles the rank rows to the links, sums the shares per
-  target with a partial (map-side) aggregate, which absorbs in-degree skew,
-  and folds the previous rank into the same aggregate so the convergence
-  test needs no extra join.
-* Every round is written as parquet into the run's folder and read back:
-  that cuts the lineage (plan depth does not grow with the round number),
-  survives executor loss, and lets a stopped run resume.  Only the last two
-  rounds, and the rounds where runs stopped, are kept.
-* Several parameter sets run side by side in one plan, keyed by ``run``;
-  a run that stops drops out of the following rounds.
-
-The only rows that reach the driver are one statistics row per run and
-test round.
+* The graph is reduced once to a link table ``(src, dst, weight)``, where
+  ``weight`` is the part of its rank that ``src`` passes to ``dst``.  It is a
+  Parquet table in buckets by ``src``, sorted, and its edges are shuffled once:
+  repeated edges and out-degrees are summed where the edges of a source meet.
+* The ranks are a table in as many buckets by vertex.  So a round joins links
+  and ranks by merging sorted files, with no shuffle, no sort and no table in
+  memory.  It shuffles only ``(target, share)`` rows, summed before and after,
+  and merges the sums into the ranks in place.
+* From the second round on, a vertex sends only what its rank changed since it
+  last sent, and one that has settled sends nothing.
+* The links of a source with very many targets would fill one bucket.  They lie
+  in a table of their own, spread over all tasks, and the ranks of these few
+  sources are broadcast; their number is bounded whatever the graph.
+* Each round is written, which cuts the lineage, survives executor loss and
+  lets a stopped run resume.  Only the last two rounds, and those where runs
+  stopped, are kept.
+* Several parameter sets run side by side in one plan, as columns of the same
+  rows; a run that stops drops out of the following rounds.
+
+Rounds are planned in a session of their own, so their settings touch no other
+query.  The only rows that reach the driver are a round's statistics.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from contextlib import contextmanager
+import uuid
 from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankflow.sources import fs
-from rankflow.workspace import ensure_checkpoint_dir, new_job_dir, shuffle_partitions
+from rankflow.workspace import new_job_dir
 
-# Distinct targets per source above which the source is split over salted keys.
+# Edges per source above which its links are spread over all tasks.
 DEFAULT_MAX_LINKS_PER_KEY = 1_000_000
-# The table of split sources is broadcast only up to this many rows.
-HOT_BROADCAST_ROW_LIMIT = 200_000
-# Bytes of a rank row sent to the links besides its vertex id: run, salt and
-# share, plus row and hash-table overhead in a broadcast relation.
-SENDER_ROW_FIXED_BYTES = 48
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("run", T.IntegerType(), False),
-        T.StructField("vertex", T.StringType(), False),
-        T.StructField("rank", T.DoubleType(), True),
-        T.StructField("prev", T.DoubleType(), True),
-        T.StructField("out_degree", T.LongType(), True),
-        T.StructField("nsplit", T.IntegerType(), True),
-        T.StructField("base", T.DoubleType(), True),
-    ]
-)
+# At most this many sources are treated so; the bound on edges rises with the graph to keep to it.
+MAX_SPREAD_SOURCES = 100_000
+# Links are dealt into buckets of about this size, but small graphs still use every core.
+BUCKET_BYTES = 128 << 20
+MIN_BUCKET_LINKS = 100_000
+MAX_BUCKETS = 100_000
+# Bytes of a link besides its two ids.
+LINK_FIXED_BYTES = 16
 
 
 class ConvergenceError(RuntimeError):
@@ -83,7 +71,9 @@ class RankConfig:
 
     ``tolerance=None`` runs exactly ``max_rounds`` rounds with no test.
     ``seeds`` makes the ranking personalized: only seeds receive the
-    ``1 - damping`` term.
+    ``1 - damping`` term.  ``accuracy`` bounds how far all ranks together may be
+    from those of full rounds; vertices whose change is too small to matter send
+    nothing, so a larger bound makes late rounds cheaper.
     """
 
     damping: float = 0.85
@@ -92,6 +82,7 @@ class RankConfig:
     initial_rank: float = 1.0
     max_rounds: int = 200
     seeds: tuple[str, ...] | None = None
+    accuracy: float = 1e-10
 
     @staticmethod
     def fixed(rounds: int, damping: float = 0.85, initial_rank: float = 1.0) -> RankConfig:
@@ -100,6 +91,11 @@ class RankConfig:
     def tests_at(self, k: int) -> bool:
         return self.tolerance is not None and k > 0 and k % self.check_every == 0
 
+    def base(self) -> Column:
+        """What a vertex has without receiving anything."""
+        term = F.lit(1.0 - self.damping)
+        return term if self.seeds is None else F.when(F.col("vertex").isin(*self.seeds), term).otherwise(F.lit(0.0))
+
 
 @dataclass
 class RunOutcome:
@@ -120,292 +116,238 @@ class RunOutcome:
 
 @dataclass
 class RankGraph:
-    """A graph reduced to salted, pre-partitioned links plus a vertex table."""
+    """A graph reduced to weighted links, ready for ranking rounds."""
 
-    links: DataFrame  # src, salt, dst, mult  (hash-partitioned on src, salt)
-    vertices: DataFrame  # vertex, out_degree, nsplit
-    partitions: int
-    sender_rows: int = 0  # rank rows a round sends per run (vertices with out-edges, one per salt)
-    sender_bytes: int = 0  # their size per run: id bytes plus fixed-width fields, summed
+    spark: SparkSession  # the caller's session
+    engine: SparkSession  # plans the rounds
+    folder: str
+    table: str  # src, dst, weight; in buckets by src
+    buckets: int
+    spread: bool  # whether some sources have their links in a table of their own
+    n_links: int
+    digest: str  # tells apart graphs with different edges
 
-    def release(self) -> None:
-        self.links.unpersist()
-        self.vertices.unpersist()
+    def links(self) -> DataFrame:
+        return self.engine.table(self.table)
 
+    def spread_sources(self) -> DataFrame:
+        return self.engine.read.schema("src STRING").parquet(f"{self.folder}/spread_sources")
 
-def prepare_graph(
-    edges: DataFrame,
-    mult_col: str | None = None,
-    max_links_per_key: int = DEFAULT_MAX_LINKS_PER_KEY,
-    partitions: int | None = None,
-) -> RankGraph:
-    """Reduce ``edges (src, dst[, mult])`` to the engine's link and vertex tables.
+    def spread_links(self) -> DataFrame:
+        return self.engine.read.schema(LINKS).parquet(f"{self.folder}/spread_links")
 
-    Each input row is one edge, or ``mult`` edges when ``mult_col`` is given.
-    Repeated edges and self-loops count.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nparts = partitions or shuffle_partitions(spark)
-    weight = F.col(mult_col).cast("long") if mult_col else F.lit(1).cast("long")
-    pairs = (
-        edges.select(F.col("src").cast("string"), F.col("dst").cast("string"), weight.alias("mult"))
-        .groupBy("src", "dst")
-        .agg(F.sum("mult").alias("mult"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    vertices = (
-        pairs.select(F.col("src").alias("vertex"), "mult", F.lit(1).alias("nlinks"))
-        .unionByName(pairs.select(F.col("dst").alias("vertex"), F.lit(0).cast("long").alias("mult"), F.lit(0).alias("nlinks")))
-        .groupBy("vertex")
-        .agg(F.sum("mult").alias("out_degree"), F.sum("nlinks").alias("nlinks"))
-        .select(
-            "vertex",
-            "out_degree",
-            F.greatest(F.lit(1), F.ceil(F.col("nlinks") / F.lit(max_links_per_key))).cast("int").alias("nsplit"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sending = F.col("out_degree") > 0
-    sizes = vertices.agg(
-        F.count(F.when(F.col("nsplit") > 1, 1)).alias("hot"),
-        F.coalesce(F.sum(F.when(sending, F.col("nsplit"))), F.lit(0)).alias("senders"),
-        F.coalesce(
-            F.sum(F.when(sending, F.col("nsplit") * (F.octet_length("vertex") + F.lit(SENDER_ROW_FIXED_BYTES)))),
-            F.lit(0),
-        ).alias("sender_bytes"),
-    ).first()
-    n_hot, n_senders, sender_bytes = int(sizes["hot"]), int(sizes["senders"]), int(sizes["sender_bytes"])
-    hot = vertices.where(F.col("nsplit") > 1).select(F.col("vertex").alias("src"), "nsplit")
-    if n_hot == 0:
-        # Always 0, but written over a column so the optimizer keeps ``salt``
-        # among the partitioning keys that the join relies on.
-        salted = pairs.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(1)).cast("int"))
-    else:
-        side = F.broadcast(hot) if n_hot <= HOT_BROADCAST_ROW_LIMIT else hot
-        salted = pairs.join(side, "src", "left").withColumn(
-            "salt",
-            F.when(F.col("nsplit").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("dst"), F.col("nsplit")).cast("int")
-            ),
-        )
-    with static_planning(spark):
-        # Planned without adaptive execution, the checkpoint records its hash
-        # partitioning, so every round's join reuses it instead of
-        # re-shuffling the links.  The checkpoint lives in the cluster's
-        # reliable checkpoint folder and survives executor loss.
-        links = (
-            salted.select("src", F.col("salt").cast("int").alias("salt"), "dst", "mult")
-            .repartition(nparts, "src", "salt")
-            .checkpoint(eager=True)
-        )
-    pairs.unpersist()
-    return RankGraph(links=links, vertices=vertices, partitions=nparts, sender_rows=n_senders, sender_bytes=sender_bytes)
-
-
-@contextmanager
-def static_planning(spark: SparkSession):
-    """Plan the enclosed actions without adaptive execution (fixed partition counts)."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _by_run(configs: dict[int, RankConfig], value) -> Column:
-    """A per-run constant as one CASE expression (there are only a few runs)."""
-    runs = sorted(configs)
-    if len(runs) == 1:
-        return F.lit(value(configs[runs[0]]))
-    expr = None
-    for r in runs:
-        expr = (F.when(F.col("run") == r, F.lit(value(configs[r])))
-                if expr is None else expr.when(F.col("run") == r, F.lit(value(configs[r]))))
-    return expr
-
-
-def _base_expr(configs: dict[int, RankConfig]) -> Column:
-    expr = None
-    for r in sorted(configs):
-        c = configs[r]
-        term = F.lit(1.0 - c.damping)
-        if c.seeds is not None:
-            term = F.when(F.col("vertex").isin(*c.seeds), term).otherwise(F.lit(0.0))
-        expr = F.when(F.col("run") == r, term) if expr is None else expr.when(F.col("run") == r, term)
-    return expr
-
-
-def initial_state(graph: RankGraph, configs: dict[int, RankConfig]) -> DataFrame:
-    """Round 0: ``initial_rank`` for every vertex with an out-edge, one row per run."""
-    runs = sorted(configs)
-    with_run = graph.vertices.select(
-        F.explode(F.array(*[F.lit(r) for r in runs])).alias("run"), "vertex", "out_degree", "nsplit"
-    )
-    return with_run.select(
-        F.col("run").cast("int").alias("run"),
-        "vertex",
-        F.when(F.col("out_degree") > 0, _by_run(configs, lambda c: float(c.initial_rank))).cast("double").alias("rank"),
-        F.lit(None).cast("double").alias("prev"),
-        "out_degree",
-        "nsplit",
-        _base_expr(configs).cast("double").alias("base"),
-    )
+    def sources(self) -> DataFrame:
+        """``(vertex)``: every vertex with an out-edge, in the caller's session."""
+        found = self.spark.read.schema(LINKS).parquet(f"{self.folder}/links").select(F.col("src").alias("vertex"))
+        if self.spread:
+            found = found.unionAll(self.spark.read.schema("src STRING").parquet(f"{self.folder}/spread_sources"))
+        return found.distinct()
 
+    def release(self) -> None:
+        """Remove the links; rankings that were computed from them stay."""
+        self.engine.sql(f"DROP TABLE IF EXISTS {self.table}")
+        fs.delete_own(self.spark, self.folder)
 
 
+LINKS = "src STRING, dst STRING, weight DOUBLE"
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
 
+def _new_table() -> str:
+    return f"spark_catalog.default.rankflow_{uuid.uuid4().hex}"
 
-def _byte_size(text: str) -> int:
-    """A Spark byte-size setting such as ``10MB``, ``10485760b`` or ``-1`` in bytes."""
-    match = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", text or "-1")
-    if not match or match.group(2).lower() not in _UNITS:
-        return -1
-    return int(match.group(1)) * _UNITS[match.group(2).lower()]
 
+def _save_in_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> str:
+    """Write ``rows``, which are partitioned by ``key``, as a bucketed, sorted table at ``path``; returns its name."""
+    table = _new_table()
+    rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return table
 
-def sender_side(senders: DataFrame, graph: RankGraph, runs: int = 1) -> DataFrame:
-    """Broadcast the rank rows when their checked size fits the session's threshold.
 
-    The size is measured when the graph is built (rows and id bytes of
-    every sending vertex), so the broadcast never grows past the bound;
-    above it the rows are shuffled to the pre-partitioned links and joined
-    by hash.
-    """
-    spark = senders.sparkSession
-    limit = _byte_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB"))
-    size = graph.sender_bytes * max(runs, 1)
-    if 0 <= size <= limit:
-        return F.broadcast(senders)
-    return senders.hint("shuffle_hash")
-
-
-def rank_round(state: DataFrame, graph: RankGraph, damping: Column, runs: int = 1) -> DataFrame:
-    """One synchronous round on engine state rows; the old rank moves to ``prev``."""
-    senders = state.where((F.col("out_degree") > 0) & F.col("rank").isNotNull()).select(
-        "run",
-        F.col("vertex").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("nsplit") - 1)).alias("salt"),
-        (F.col("rank") / F.col("out_degree")).alias("unit"),
-    )
-    shares = graph.links.join(sender_side(senders, graph, runs), ["src", "salt"]).select(
-        "run",
-        F.col("dst").alias("vertex"),
-        (F.col("unit") * F.col("mult")).alias("share"),
-        F.lit(None).cast("double").alias("prev"),
-        F.lit(None).cast("long").alias("out_degree"),
-        F.lit(None).cast("int").alias("nsplit"),
-        F.lit(None).cast("double").alias("base"),
-    )
-    carried = state.select(
-        "run", "vertex", F.lit(0.0).alias("share"), F.col("rank").alias("prev"), "out_degree", "nsplit", "base"
-    )
-    merged = (
-        carried.unionByName(shares)
-        .groupBy("run", "vertex")
-        .agg(
-            F.sum("share").alias("received"),
-            F.max("prev").alias("prev"),
-            F.max("out_degree").alias("out_degree"),
-            F.max("nsplit").alias("nsplit"),
-            F.max("base").alias("base"),
-        )
-    )
-    return merged.select(
-        "run",
-        "vertex",
-        (F.col("base") + damping * F.col("received")).alias("rank"),
-        "prev",
-        "out_degree",
-        "nsplit",
-        "base",
-    )
+def bucket_count(spark: SparkSession, n_links: int, size: int) -> int:
+    by_size = -(-size // BUCKET_BYTES)
+    for_cores = min(spark.sparkContext.defaultParallelism, -(-n_links // MIN_BUCKET_LINKS))
+    return min(max(by_size, for_cores, 1), MAX_BUCKETS)
 
 
-def change_stats(state: DataFrame, runs: list[int]) -> dict[int, tuple[float, str | None]]:
-    """Largest ``|rank - prev|`` per run, with the smallest vertex id holding it."""
-    delta = F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("prev"), F.lit(0.0)))
-    rows = (
-        state.where(F.col("run").isin(*runs))
-        .select("run", "vertex", delta.alias("delta"))
-        .groupBy("run")
-        .agg(
-            F.max("delta").alias("max_change"),
-            F.min_by("vertex", F.struct((-F.col("delta")).alias("d"), F.col("vertex"))).alias("vertex"),
-        )
-        .collect()
-    )
-    return {row["run"]: (row["max_change"], row["vertex"]) for row in rows}
+def engine_session(spark: SparkSession, buckets: int) -> SparkSession:
+    """A session whose shuffles match the buckets, so that joins find both sides in place.
 
+    Partition counts are fixed and no shuffle is skewed, so plans need no
+    adapting while they run.  Tables are broadcast only where that is asked for.
+    """
+    engine = spark.newSession()
+    engine.conf.set("spark.sql.shuffle.partitions", str(buckets))
+    engine.conf.set("spark.sql.adaptive.enabled", "false")
+    engine.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Each bucket is one sorted file, so merge joins need no sort.
+    engine.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    return engine
 
-def _delta() -> Column:
-    return F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("prev"), F.lit(0.0)))
 
+def prepare_graph(
+    edges: DataFrame,
+    mult_col: str | None = None,
+    max_links_per_key: int = DEFAULT_MAX_LINKS_PER_KEY,
+    partitions: int | None = None,
+) -> RankGraph:
+    """Reduce ``edges (src, dst[, mult])`` to the engine's links.
+
+    Each input row is one edge, or ``mult`` edges when ``mult_col`` is given.
+    Repeated edges and self-loops count; rows without one of the ids do not.
+    The plan of ``edges`` is evaluated once.
+    """
+    spark = edges.sparkSession
+    folder = new_job_dir(spark, "links")
+    mult = F.col(mult_col).cast("long") if mult_col else F.lit(1).cast("long")
+    given = edges.select(F.col("src").cast("string"), F.col("dst").cast("string"), mult.alias("mult")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    )
+    size = Observation("edges")
+    bytes_ = F.octet_length("src") + F.octet_length("dst") + LINK_FIXED_BYTES
+    given.observe(size, F.count(F.lit(1)).alias("n"), F.sum(bytes_).alias("bytes")).write.parquet(f"{folder}/edges")
+    n_edges = size.get["n"]
+    buckets = partitions or bucket_count(spark, n_edges, size.get["bytes"] or 0)
+    engine = engine_session(spark, buckets)
+    rows = engine.read.schema("src STRING, dst STRING, mult BIGINT").parquet(f"{folder}/edges")
+
+    limit, spread = max(max_links_per_key, n_edges // MAX_SPREAD_SOURCES), False
+    if n_edges > limit:
+        per_source = rows.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.sum("mult").alias("out_degree"))
+        per_source.where(F.col("n") > limit).write.parquet(f"{folder}/spread_sources")
+        large = engine.read.schema("src STRING, out_degree BIGINT").parquet(f"{folder}/spread_sources")
+        spread = not large.isEmpty()
+
+    def weighted(pairs: DataFrame, out_degree: Column, name: str) -> tuple[DataFrame, Observation]:
+        seen = Observation(name)
+        observed = pairs.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst", "mult")).alias("hash"))
+        return observed.select("src", "dst", (F.col("mult") / out_degree).alias("weight")), seen
+
+    usual = rows.join(F.broadcast(large), "src", "left_anti") if spread else rows
+    # Once the edges of a source are together, pairs and degrees are summed in place.
+    pairs = usual.repartition(buckets, "src").groupBy("src", "dst").agg(F.sum("mult").alias("mult"))
+    links, seen = weighted(pairs.withColumn("out_degree", F.sum("mult").over(Window.partitionBy("src"))), F.col("out_degree"), "links")
+    table = _save_in_buckets(links, "src", buckets, f"{folder}/links")
+    n_links, digest = seen.get["n"], seen.get["hash"] or 0
+    if spread:
+        pairs = rows.join(F.broadcast(large), "src").groupBy("src", "dst").agg(F.sum("mult").alias("mult"), F.first("out_degree").alias("out_degree"))
+        links, seen = weighted(pairs, F.col("out_degree"), "spread-links")
+        links.write.parquet(f"{folder}/spread_links")
+        n_links, digest = n_links + seen.get["n"], digest ^ seen.get["hash"]
+    fs.delete_own(spark, f"{folder}/edges")
+    return RankGraph(spark, engine, folder, table, buckets, spread, n_links, f"{n_links}:{digest}")
+
+
+def round_plan(state: DataFrame, graph: RankGraph, configs: dict[int, RankConfig], first: bool = False) -> DataFrame:
+    """One synchronous round for the runs in ``configs``, keyed by column number.
+
+    ``state`` has ``vertex`` and, for run ``i``, ``rank_i`` and ``unsent_i``: how
+    far the rank is from what its targets know.  The result has the same columns
+    and ``change_i``.  In the ``first`` round everything is sent, and ranks are
+    computed from nothing; later ones add to the ranks there are.
+    """
 
-def _change_metrics(runs: list[int]) -> list[Column]:
-    """Per-run largest change and the smallest vertex holding it, as aggregates."""
-    metrics = []
-    for r in runs:
-        mine = F.col("run") == r
-        delta = F.when(mine, _delta())
-        metrics.append(F.max(delta).alias(f"max_{r}"))
-        metrics.append(F.min_by(F.when(mine, F.col("vertex")), F.when(mine, F.struct((-_delta()).alias("d"), F.col("vertex")))).alias(f"arg_{r}"))
-    return metrics
+    def sent(i: int) -> str:
+        # What is withheld reaches all ranks together at most d / (1 - d) times a link.
+        small = configs[i].accuracy * (1.0 - configs[i].damping) / max(graph.n_links, 1)
+        return f"unsent_{i}" if first else f"IF(abs(unsent_{i}) > {small!r}D, unsent_{i}, 0D)"
+
+    senders = state.selectExpr("vertex AS src", *[f"{sent(i)} AS sent_{i}" for i in configs])
+    if not first:
+        senders = senders.where(" OR ".join(f"sent_{i} != 0" for i in configs))
+
+    def shares(links: DataFrame, senders: DataFrame) -> DataFrame:
+        return links.join(senders, "src").selectExpr("dst", *[f"sent_{i} * weight AS share_{i}" for i in configs])
+
+    passed = shares(graph.links(), senders)
+    if graph.spread:
+        few = senders.join(F.broadcast(graph.spread_sources()), "src", "left_semi")
+        passed = passed.unionAll(shares(graph.spread_links(), F.broadcast(few)))
+    received = passed.groupBy("dst").agg(*[F.expr(f"sum(share_{i}) AS received_{i}") for i in configs])
+
+    merged = state.join(received, state["vertex"] == received["dst"], "full").selectExpr(
+        "coalesce(vertex, dst) AS vertex",
+        *[f"{damping!r}D * coalesce(received_{i}, 0D) AS gain_{i}" for i, damping in ((i, c.damping) for i, c in configs.items())],
+        *[f"rank_{i} AS old_{i}" for i in configs],
+        *[f"coalesce(unsent_{i} - {sent(i)}, 0D) AS kept_{i}" for i in configs],
+    )
+    before = {i: c.base() if first else F.coalesce(F.col(f"old_{i}"), c.base()) for i, c in configs.items()}
+    ranked = merged.select("*", *[(rank + F.col(f"gain_{i}")).alias(f"rank_{i}") for i, rank in before.items()])
+    changed = ranked.selectExpr("*", *[f"rank_{i} - coalesce(old_{i}, 0D) AS change_{i}" for i in configs])
+    return changed.selectExpr("vertex", *[e for i in configs for e in (f"rank_{i}", f"kept_{i} + change_{i} AS unsent_{i}", f"change_{i}")])
 
 
-def _read_change_metrics(values: dict, runs: list[int]) -> dict[int, tuple[float | None, str | None]]:
-    return {r: (values.get(f"max_{r}"), values.get(f"arg_{r}")) for r in runs}
+def _change_metrics(columns: list[int]) -> list[Column]:
+    """Per run, the largest change and the smallest vertex that has it, as aggregates."""
+    largest = "max(abs(change_{0})) AS max_{0}", "min_by(vertex, struct(-abs(change_{0}), vertex)) AS arg_{0}"
+    return [F.expr(metric.format(i)) for i in columns for metric in largest]
 
 
 class RankingJob:
     """Runs one or more ranking runs over a prepared graph, round by round.
 
-    ``work_dir`` holds ``round-NNNN`` parquet states and a ``manifest.json``
-    that records parameters and progress, so :meth:`resume` can continue a
-    stopped job.
+    ``work_dir`` gets a table per round and a ``manifest.json`` that records
+    parameters and progress, so :meth:`resume` can continue a stopped job.
     """
 
     def __init__(self, graph: RankGraph, configs: dict[int, RankConfig], work_dir: str):
         self.graph = graph
         self.configs = dict(configs)
         self.work_dir = work_dir.rstrip("/")
-        self.spark: SparkSession = graph.links.sparkSession
+        self.spark = graph.spark
         self.outcomes = {r: RunOutcome(r, c) for r, c in self.configs.items()}
-        self.round = -1
-        self.kept: list[int] = []
-        self.edges_digest: str | None = None
+        #: The number that a run's columns carry.
+        self.column = {r: i for i, r in enumerate(sorted(configs))}
+        self.round = self.first_round = -1
+        #: Folder and runs of each kept round.
+        self.kept: dict[int, tuple[str, list[int]]] = {}
+        #: Vertices that have something to send after each round.
+        self.sending: dict[int, int] = {}
+        self._own = f"{self.work_dir}/{uuid.uuid4().hex[:8]}"
+        self._table: str | None = None
 
     # -- storage ---------------------------------------------------------
-    def round_path(self, k: int) -> str:
-        return f"{self.work_dir}/round-{k:04d}"
-
-    def read_round(self, k: int) -> DataFrame:
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.round_path(k))
-
-    def _write_round(self, state: DataFrame, k: int) -> None:
-        state.write.mode("overwrite").parquet(self.round_path(k))
-        self.kept.append(k)
-
-    def _pinned(self) -> set[int]:
-        return {o.stop_round for o in self.outcomes.values() if o.stop_round is not None}
+    def read_round(self, k: int, runs: list[int] | None = None) -> DataFrame:
+        """``(run, vertex, rank)`` after round ``k``."""
+        path, there = self.kept[k]
+        there = [r for r in there if runs is None or r in runs]
+        columns = [f"rank_{self.column[r]}" for r in there]
+        rows = self.spark.read.schema(", ".join(["vertex STRING", *[f"{c} DOUBLE" for c in columns]])).parquet(path)
+        per_run = [F.struct(F.lit(r).cast("long").alias("run"), F.col("vertex"), F.col(c).alias("rank")) for r, c in zip(there, columns)]
+        return rows.select(F.inline(F.array(*per_run))).where(F.col("rank").isNotNull())
+
+    def _write_round(self, state: DataFrame, k: int, runs: list[int], due: list[int]) -> dict:
+        """Write a round and return its statistics, which are gathered on the way."""
+        numbers = [self.column[r] for r in runs]
+        seen = Observation(f"round-{k}")
+        sending = F.expr(f"count_if({' OR '.join(f'unsent_{i} != 0' for i in numbers) or 'false'}) AS sending")
+        observed = state.observe(seen, sending, *_change_metrics([self.column[r] for r in due]))
+        rows = observed.select("vertex", *[f"{name}_{i}" for i in numbers for name in ("rank", "unsent")])
+        path = f"{self._own}/round-{k:04d}"
+        table = _save_in_buckets(rows, "vertex", self.graph.buckets, path)
+        self._drop_table()
+        self._table, self.kept[k], self.round = table, (path, list(runs)), k
+        self.sending[k] = seen.get["sending"]
+        return seen.get
+
+    def _drop_table(self) -> None:
+        if self._table:
+            self.graph.engine.sql(f"DROP TABLE IF EXISTS {self._table}")
+        self._table = None
 
     def _prune(self) -> None:
-        keep = set(self.kept[-2:]) | self._pinned()
-        for k in list(self.kept):
-            if k not in keep:
-                fs.delete_own(self.spark, self.round_path(k))
-                self.kept.remove(k)
+        """Remove rounds that no result and no resumption needs, if this job wrote them."""
+        needed = {*sorted(self.kept)[-2:], *(o.stop_round for o in self.outcomes.values())}
+        for k in set(self.kept) - needed:
+            path, _ = self.kept.pop(k)
+            if path.startswith(self._own):
+                fs.delete_own(self.spark, path)
 
     def _save_manifest(self) -> None:
-        self.edges_digest = self.edges_digest or edges_digest(self.graph)
         doc = {
             "round": self.round,
-            "edges": self.edges_digest,
-            "kept": self.kept,
+            "first_round": self.first_round,
+            "edges": self.graph.digest,
+            "kept": {str(k): v for k, v in self.kept.items()},
             "configs": {str(r): asdict(c) for r, c in self.configs.items()},
             "outcomes": {
                 str(r): {"stop_round": o.stop_round, "max_change": o.max_change, "failed": o.failed, "trace": o.trace}
@@ -419,13 +361,22 @@ class RankingJob:
         return sorted(r for r, o in self.outcomes.items() if not o.finished)
 
     def start(self, state: DataFrame | None = None, start_round: int = 0, test_start: bool = False) -> RankingJob:
-        """Write the starting state (round 0 by default) and test it if asked."""
+        """Write the starting ranks: ``state (vertex, rank)``, or round 0 by default.
+
+        With ``test_start`` the starting round is tested like any other; then
+        ``state`` also has ``prev``, the ranks before it.
+        """
         if state is None:
-            state = initial_state(self.graph, self.configs)
-        self.round = start_round
-        self._write_round(state.select(*STATE_SCHEMA.fieldNames()), start_round)
-        if test_start:
-            self._test(start_round)
+            rows = self.graph.sources()
+            ranks = {i: F.lit(float(self.configs[r].initial_rank)) for r, i in self.column.items()}
+        else:
+            rows, ranks = state, dict.fromkeys(self.column.values(), F.col("rank"))
+        prev = F.coalesce("prev", F.lit(0.0)) if test_start else F.lit(0.0)
+        columns = [c for i, rank in ranks.items() for c in (rank.alias(f"rank_{i}"), rank.alias(f"unsent_{i}"), (rank - prev).alias(f"change_{i}"))]
+        self.first_round = start_round
+        due = [r for r in self.active() if test_start and self.configs[r].tests_at(start_round)]
+        placed = rows.repartition(self.graph.buckets, "vertex").select("vertex", *columns)
+        self._record(start_round, due, self._write_round(placed, start_round, self.active(), due))
         self._close_runs(start_round)
         self._save_manifest()
         return self
@@ -433,8 +384,7 @@ class RankingJob:
     @classmethod
     def resume(cls, graph: RankGraph, work_dir: str) -> RankingJob:
         """Continue a job from the last round its manifest records as written."""
-        spark = graph.links.sparkSession
-        text = fs.read_text(spark, f"{work_dir.rstrip('/')}/manifest.json")
+        text = fs.read_text(graph.spark, f"{work_dir.rstrip('/')}/manifest.json")
         if text is None:
             raise FileNotFoundError(f"no ranking manifest in {work_dir}")
         doc = json.loads(text)
@@ -443,27 +393,33 @@ class RankingJob:
             seeds = tuple(c["seeds"]) if c.get("seeds") is not None else None
             configs[int(r)] = RankConfig(**{**c, "seeds": seeds})
         job = cls(graph, configs, work_dir)
-        job.round = doc["round"]
-        job.kept = list(doc["kept"])
+        job.round, job.first_round = doc["round"], doc["first_round"]
+        job.kept = {int(k): (path, runs) for k, (path, runs) in doc["kept"].items()}
         for r, o in doc["outcomes"].items():
             out = job.outcomes[int(r)]
             out.stop_round, out.max_change, out.failed = o["stop_round"], o["max_change"], o["failed"]
             out.trace = [tuple(t) for t in o["trace"]]
         return job
 
-    def _test(self, k: int) -> None:
-        due = [r for r in self.active() if self.configs[r].tests_at(k)]
-        if due:
-            self._record(k, due, change_stats(self.read_round(k), due))
+    def state(self) -> DataFrame:
+        """The last round's rows, in buckets; those of an earlier job are dealt out anew first."""
+        if self._table is None:
+            path, runs = self.kept[self.round]
+            columns = [f"{name}_{self.column[r]} DOUBLE" for r in runs for name in ("rank", "unsent")]
+            rows = self.graph.engine.read.schema(", ".join(["vertex STRING", *columns])).parquet(path)
+            self._table = _save_in_buckets(rows.repartition(self.graph.buckets, "vertex"), "vertex", self.graph.buckets, f"{self._own}/resumed")
+        return self.graph.engine.table(self._table)
+
+    def next_round(self) -> DataFrame:
+        """The plan of the next round for the active runs."""
+        return round_plan(self.state(), self.graph, {self.column[r]: self.configs[r] for r in self.active()}, first=self.round == self.first_round)
 
     def _record(self, k: int, due: list[int], stats: dict) -> None:
         for r in due:
-            max_change, vertex = stats.get(r, (0.0, None))
-            max_change = 0.0 if max_change is None else float(max_change)
-            out = self.outcomes[r]
-            out.trace.append((k, max_change, vertex))
-            out.max_change = max_change
-            if max_change < self.configs[r].tolerance:
+            out, i = self.outcomes[r], self.column[r]
+            out.max_change = float(stats[f"max_{i}"] or 0.0)
+            out.trace.append((k, out.max_change, stats[f"arg_{i}"]))
+            if out.max_change < self.configs[r].tolerance:
                 out.stop_round = k
 
     def _close_runs(self, k: int) -> None:
@@ -476,30 +432,10 @@ class RankingJob:
                 self.outcomes[r].failed = True
 
     def step(self) -> None:
-        """Compute, write and test the next round for the active runs.
-
-        The largest change per testing run is gathered while the round is
-        written (observed metrics of the write job), so a test costs no
-        extra pass over the data.
-        """
-        active = self.active()
-        k = self.round + 1
-        prev = self.read_round(k - 1).where(F.col("run").isin(*active))
-        damping = _by_run({r: self.configs[r] for r in active}, lambda c: float(c.damping))
-        state = rank_round(prev, self.graph, damping, runs=len(active))
+        """Compute, write and test the next round for the active runs."""
+        active, k = self.active(), self.round + 1
         due = [r for r in active if self.configs[r].tests_at(k)]
-        observation = None
-        if due:
-            observation = Observation(f"changes-{k}")
-            state = state.observe(observation, *_change_metrics(due))
-        # Round plans have fixed partition counts, no skewed shuffle (hot
-        # sources are salted) and an explicit join choice, so adaptive
-        # re-planning only adds latency to every round.
-        with static_planning(self.spark):
-            self._write_round(state, k)
-        self.round = k
-        if observation is not None:
-            self._record(k, due, _read_change_metrics(observation.get, due))
+        self._record(k, due, self._write_round(self.next_round(), k, active, due))
         self._close_runs(k)
         self._prune()
         self._save_manifest()
@@ -507,6 +443,7 @@ class RankingJob:
     def run(self) -> dict[int, RunOutcome]:
         while self.active():
             self.step()
+        self._drop_table()
         return self.outcomes
 
     # -- results ---------------------------------------------------------
@@ -517,37 +454,17 @@ class RankingJob:
             raise ConvergenceError(
                 f"ranking run {run} did not converge within {self.configs[run].max_rounds} rounds"
             )
-        return (
-            self.read_round(out.stop_round)
-            .where((F.col("run") == run) & F.col("rank").isNotNull())
-            .select("vertex", "rank")
-        )
+        return self.read_round(out.stop_round, [run]).select("vertex", "rank")
 
     def all_ranks(self) -> DataFrame:
         """``(run, vertex, rank, rounds)`` for every run that stopped."""
-        parts = []
-        for r, out in sorted(self.outcomes.items()):
-            if out.stop_round is not None:
-                parts.append(
-                    self.read_round(out.stop_round)
-                    .where((F.col("run") == r) & F.col("rank").isNotNull())
-                    .select("run", "vertex", "rank", F.lit(out.stop_round).alias("rounds"))
-                )
-        if not parts:
-            schema = "run INT, vertex STRING, rank DOUBLE, rounds INT"
-            return self.spark.createDataFrame([], schema)
-        result = parts[0]
-        for p in parts[1:]:
-            result = result.unionByName(p)
+        result = self.spark.createDataFrame([], "run BIGINT, vertex STRING, rank DOUBLE, rounds INT")
+        for k in sorted({o.stop_round for o in self.outcomes.values() if o.stop_round is not None}):
+            stopped = [r for r, o in self.outcomes.items() if o.stop_round == k]
+            result = result.unionByName(self.read_round(k, stopped).withColumn("rounds", F.lit(k)))
         return result
 
 
-def edges_digest(graph: RankGraph) -> str:
-    """Tells apart graphs with different edges, by their number of links and a combined hash."""
-    n, combined = graph.links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*graph.links.columns))).first()
-    return f"{n}:{combined}"
-
-
 def _continues(spark: SparkSession, work_dir: str, digest: str, config: RankConfig) -> bool:
     """Whether ``work_dir`` holds rounds of the same edges and parameters; only the round limit may differ."""
     text = fs.read_text(spark, f"{work_dir.rstrip('/')}/manifest.json")
@@ -578,17 +495,12 @@ def rank_to_convergence(
     spark = edges.sparkSession
     work_dir = work_dir or new_job_dir(spark, "ranking")
     graph = prepare_graph(edges, mult_col=mult_col, max_links_per_key=max_links_per_key)
-    digest = edges_digest(graph) if resume else None
-    if digest and _continues(spark, work_dir, digest, config):
+    if resume and _continues(spark, work_dir, graph.digest, config):
         job = RankingJob.resume(graph, work_dir)
         job.configs[0] = job.outcomes[0].config = config
         job.outcomes[0].failed = job.outcomes[0].failed and job.round >= config.max_rounds
-        job.edges_digest = digest
     else:
-        job = RankingJob(graph, {0: config}, work_dir)
-        job.edges_digest = digest
-        job.start()
+        job = RankingJob(graph, {0: config}, work_dir).start()
     outcome = job.run()[0]
     graph.release()
     return job.ranks(0), outcome
-

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.operators.engine import STATE_SCHEMA, RankConfig, RankGraph, RankingJob, prepare_graph
+from rankflow.operators.engine import RankConfig, RankGraph, RankingJob, prepare_graph
 
 
 def rank_contributions(state: DataFrame) -> DataFrame:
@@ -91,21 +91,8 @@ def start_after_state(
     """
     first = rank_step(state, config.damping)
     saved = state.groupBy("vertex").agg(F.max("rank").alias("prev"))
-    rows = (
-        first.join(saved, "vertex", "left")
-        .join(graph.vertices, "vertex", "left")
-        .select(
-            F.lit(0).alias("run"),
-            "vertex",
-            "rank",
-            "prev",
-            F.coalesce("out_degree", F.lit(0).cast("long")).alias("out_degree"),
-            F.coalesce("nsplit", F.lit(1)).alias("nsplit"),
-            F.lit(1.0 - config.damping).alias("base"),
-        )
-    )
     job = RankingJob(graph, {0: config}, work_dir)
-    return job.start(rows.select(*STATE_SCHEMA.fieldNames()), start_round=saved_round + 1, test_start=True)
+    return job.start(first.join(saved, "vertex", "left"), start_round=saved_round + 1, test_start=True)
 
 
 def init_ranks(edges: DataFrame, initial_rank: float = 1.0) -> DataFrame:

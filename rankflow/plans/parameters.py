@@ -1,7 +1,7 @@
 """Ranking the follow graph under several parameter sets at once.
 
 ``run_configs`` holds a handful of parameter sets.  All of them run side by
-side in one ranking job: the rank rows carry a ``run`` key, the link table is
+side in one ranking job: the rank rows have columns for each, the link table is
 shared, and a run drops out as soon as it stops.  A run that reaches its
 round limit without converging gives no rows and is listed in the job's
 ``failed.json`` report.
@@ -39,7 +39,7 @@ def load_configs(configs: DataFrame, personalized: bool) -> dict[int, RankConfig
 def _run_all(spark: SparkSession, tables_dir: str, personalized: bool, job: str, out_dir: str | None):
     out = (out_dir or new_job_dir(spark, job)).rstrip("/")
     configs = load_configs(S.run_configs(spark, tables_dir), personalized)
-    schema = "run INT, vertex STRING, rank DOUBLE, rounds INT"
+    schema = "run BIGINT, vertex STRING, rank DOUBLE, rounds INT"
     if not configs:
         return spark.createDataFrame([], schema), out
     graph = prepare_graph(S.follow_edges(spark, tables_dir))
@@ -58,10 +58,10 @@ def _run_all(spark: SparkSession, tables_dir: str, personalized: bool, job: str,
 def parameter_sweep_rank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(config_id, vertex, rank, rounds)`` for every plain parameter set that converged."""
     ranks, _ = _run_all(spark, tables_dir, False, "parameter_sweep", out_dir)
-    return ranks.select(F.col("run").cast("long").alias("config_id"), "vertex", "rank", F.col("rounds").cast("int"))
+    return ranks.select(F.col("run").alias("config_id"), "vertex", "rank", "rounds")
 
 
 def personalized_rank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``(config_id, vertex, rank)`` for every seeded parameter set that converged."""
     ranks, _ = _run_all(spark, tables_dir, True, "personalized_rank", out_dir)
-    return ranks.select(F.col("run").cast("long").alias("config_id"), "vertex", "rank")
+    return ranks.select(F.col("run").alias("config_id"), "vertex", "rank")

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rankflow.operators.engine import RankConfig, RankingJob, prepare_graph, rank_round, rank_to_convergence
+from rankflow.operators.engine import RankConfig, RankingJob, prepare_graph, rank_to_convergence
 
 IDS = ["a", "b", "c", "d", "e", "0", "00", " a"]  # includes ids that differ only by zeros or spaces
 edge_lists = st.lists(st.tuples(st.sampled_from(IDS), st.sampled_from(IDS)), min_size=1, max_size=25)
@@ -48,10 +48,11 @@ def test_plan_depth_does_not_grow_with_rounds(spark, scratch):
     rng = random.Random(5)
     edges = [(rng.choice(IDS), rng.choice(IDS)) for _ in range(30)]
     graph = prepare_graph(spark.createDataFrame(edges, "src STRING, dst STRING"))
-    job = RankingJob(graph, {0: RankConfig.fixed(12)}, f"{scratch}/run").start()
+    job = RankingJob(graph, {0: RankConfig.fixed(13)}, f"{scratch}/run").start()
     sizes = []
-    for _ in range(12):
+    job.step()
+    for _ in range(11):
         job.step()
-        nxt = rank_round(job.read_round(job.round), graph, F.lit(0.85))
+        nxt = job.next_round()
         sizes.append(len(nxt._jdf.queryExecution().optimizedPlan().toString().splitlines()))
     assert len(set(sizes)) == 1

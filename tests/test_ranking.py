@@ -10,7 +10,6 @@ from rankflow.operators.engine import (
     RankConfig,
     RankingJob,
     prepare_graph,
-    rank_round,
     rank_to_convergence,
 )
 
@@ -167,22 +166,49 @@ def test_state_round_from_lines(spark):
     assert {r[0]: r[1] for r in shares} == {"1": 1.0, "3": 2.0, "5": 1.0, "2": 1.0}
 
 
-@pytest.mark.parametrize("threshold, hash_exchanges, broadcasts", [("-1", 2, 0), ("10485760", 1, 1)])
-def test_round_plan_has_no_python_and_does_not_reshuffle_links(spark, scratch, threshold, hash_exchanges, broadcasts):
-    graph = prepare_graph(edges_df(spark, random_graph(3)))
+def test_a_round_merges_sorted_buckets_and_shuffles_only_shares(spark, scratch):
+    graph = prepare_graph(edges_df(spark, random_graph(3)), partitions=4)
     job = RankingJob(graph, {0: RankConfig()}, f"{scratch}/run").start()
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    try:
-        plan = rank_round(job.read_round(0), graph, F.lit(0.85))._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "Python" not in plan and "ArrowEval" not in plan
-    # Rank rows go to the links (shuffled or broadcast); the sums are shuffled once.
-    assert plan.count("Exchange hashpartitioning") == hash_exchanges
-    assert plan.count("BroadcastExchange") == broadcasts
-    # The link table is scanned in place, never re-shuffled.
-    assert "Scan ExistingRDD" in plan
+    job.step()
+    plan = job.next_round()._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan and "Broadcast" not in plan
+    # Links and ranks are read in columns, where they lie.
+    assert plan.count("Bucketed: true") == 3 and "ExistingRDD" not in plan
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in plan
+    # Neither join builds a table in memory, and only the sums are sorted.
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Sort [") == 1
+
+
+def test_settled_vertices_send_nothing(spark, scratch):
+    """On a chain with a cycle at its end, one more vertex settles with every round."""
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(12)] + [("c12", "x"), ("x", "y"), ("y", "x")]
+    graph = prepare_graph(edges_df(spark, chain))
+    job = RankingJob(graph, {0: RankConfig.fixed(14, initial_rank=2.0)}, f"{scratch}/run").start()
+    job.run()
+    sending = [job.sending[k] for k in range(1, 15)]
+    assert sending == sorted(sending, reverse=True) and sending[-1] <= 3 < sending[0]
+    want, _ = brute_rank(chain, initial=2.0, fixed=14)
+    assert as_dict(job.ranks(0)) == pytest.approx(want, abs=1e-9)
+
+
+def test_withheld_changes_stay_within_the_accuracy(spark, scratch):
+    edges = random_graph(4, n_vertices=40, n_edges=160)
+    want, _ = brute_rank(edges, fixed=25)
+    for accuracy in (0.0, 0.05):
+        graph = prepare_graph(edges_df(spark, edges))
+        config = RankConfig(tolerance=None, max_rounds=25, accuracy=accuracy)
+        job = RankingJob(graph, {0: config}, f"{scratch}/{accuracy}").start()
+        job.run()
+        got = as_dict(job.ranks(0))
+        assert sum(abs(got[v] - want[v]) for v in want) <= accuracy + 1e-9
+        assert set(got) == set(want)
+
+
+def test_run_ids_beyond_32_bits(spark, scratch):
+    graph = prepare_graph(edges_df(spark, SAMPLE))
+    job = RankingJob(graph, {3_000_000_000: RankConfig()}, f"{scratch}/run").start()
+    job.run()
+    assert {r["run"] for r in job.all_ranks().collect()} == {3_000_000_000}
 
 
 def test_state_operators_chain_to_the_sample_result(spark, scratch):
