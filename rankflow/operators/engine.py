@@ -476,22 +476,15 @@ def _continues(spark: SparkSession, work_dir: str, digest: str, config: RankConf
     return doc.get("edges") == digest and {**saved, "max_rounds": None} == {**wanted, "max_rounds": None}
 
 
-def rank_to_convergence(
+def converged_job(
     edges: DataFrame,
     config: RankConfig = RankConfig(),
     work_dir: str | None = None,
     mult_col: str | None = None,
     max_links_per_key: int = DEFAULT_MAX_LINKS_PER_KEY,
     resume: bool = False,
-) -> tuple[DataFrame, RunOutcome]:
-    """Rank every vertex of ``edges`` with one parameter set.
-
-    Returns ``(vertex, rank)`` at the stopping round and the run's outcome;
-    raises :class:`ConvergenceError` if it does not converge.  With
-    ``resume=True`` the job continues from the last round in ``work_dir``, if
-    that was written for the same edges and parameters; else it starts afresh.
-    A run that reached its round limit goes on under a higher one.
-    """
+) -> RankingJob:
+    """The job of :func:`rank_to_convergence`, run to its end as run 0; it still has its last two rounds."""
     spark = edges.sparkSession
     work_dir = work_dir or new_job_dir(spark, "ranking")
     graph = prepare_graph(edges, mult_col=mult_col, max_links_per_key=max_links_per_key)
@@ -501,6 +494,19 @@ def rank_to_convergence(
         job.outcomes[0].failed = job.outcomes[0].failed and job.round >= config.max_rounds
     else:
         job = RankingJob(graph, {0: config}, work_dir).start()
-    outcome = job.run()[0]
+    job.run()
     graph.release()
-    return job.ranks(0), outcome
+    return job
+
+
+def rank_to_convergence(edges: DataFrame, config: RankConfig = RankConfig(), *args, **options) -> tuple[DataFrame, RunOutcome]:
+    """Rank every vertex of ``edges`` with one parameter set; options are those of :func:`converged_job`.
+
+    Returns ``(vertex, rank)`` at the stopping round and the run's outcome;
+    raises :class:`ConvergenceError` if it does not converge.  With
+    ``resume=True`` the job continues from the last round in ``work_dir``, if
+    that was written for the same edges and parameters; else it starts afresh.
+    A run that reached its round limit goes on under a higher one.
+    """
+    job = converged_job(edges, config, *args, **options)
+    return job.ranks(0), job.outcomes[0]

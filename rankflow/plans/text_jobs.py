@@ -60,13 +60,16 @@ def _report(spark: SparkSession, path: str, doc: dict) -> None:
 
 
 def latest_snapshots(lines: DataFrame, n: int = 2) -> list[str]:
-    """The ``n`` largest snapshot names, largest last (a small aggregate)."""
-    names = lines.groupBy("snapshot").agg(F.lit(1)).orderBy(F.col("snapshot").desc()).limit(n).collect()
-    return sorted(row["snapshot"] for row in names)
+    """The ``n`` latest snapshots, latest last (a small aggregate); by the numbers of run and round, then by name."""
+    number = lambda part: F.regexp_extract("snapshot", rf"{part}-(\d+)", 1).try_cast("decimal(38,0)").desc_nulls_last()
+    names = lines.select("snapshot").distinct().orderBy(number("run"), number("round"), F.desc("snapshot")).limit(n).collect()
+    return [row["snapshot"] for row in reversed(names)]
 
 
-def snapshot_round(snapshot: str) -> int:
-    """The round number a ``run-X/round-R`` snapshot name carries."""
+def snapshot_round(snapshot: str | None) -> int:
+    """The round number a ``run-X/round-R`` snapshot name carries; 0 if there is no snapshot."""
+    if snapshot is None:
+        return 0
     match = re.search(r"round-(\d+)$", snapshot)
     if not match:
         raise ValueError(f"snapshot name {snapshot!r} does not end in round-<number>")
@@ -74,8 +77,9 @@ def snapshot_round(snapshot: str) -> int:
 
 
 def _state_of(spark: SparkSession, tables_dir: str, snapshot: str | None):
+    """The snapshot asked for, or the latest, and its lines; without any snapshot, no lines."""
     lines = S.state_lines(spark, tables_dir)
-    snapshot = snapshot or latest_snapshots(lines, 1)[-1]
+    snapshot = snapshot or next(iter(latest_snapshots(lines, 1)), None)
     parsed = classify_state_lines(lines.where(F.col("snapshot") == snapshot))
     return snapshot, parsed
 
@@ -282,7 +286,7 @@ def compare_snapshots_max_change(
     out = _out(spark, out_dir, "compare_snapshots", tables_dir)
     lines = S.state_lines(spark, tables_dir)
     if snapshot_a is None or snapshot_b is None:
-        names = latest_snapshots(lines, 2)
+        names = latest_snapshots(lines, 2) or [None]
         snapshot_a, snapshot_b = names[0], names[-1]
     parsed = classify_state_lines(lines.where(F.col("snapshot").isin(snapshot_a, snapshot_b)))
     _quarantine(parsed, f"{out}/quarantine")

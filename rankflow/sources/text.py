@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankflow.functions.text import decimal_or_null, token_pairs, tokens
@@ -20,9 +20,46 @@ from rankflow.functions.text import decimal_or_null, token_pairs, tokens
 BLANK, BAD, GOOD = "blank", "bad", "good"
 
 
-def read_text_lines(spark: SparkSession, path: str, source_col: str = "file") -> DataFrame:
-    """Lines of text files as ``(source_col, line)``; line numbers are not kept."""
-    return spark.read.text(path).select(F.input_file_name().alias(source_col), F.col("value").alias("line"))
+#: Where a line of a text file lies: its file, the block it was read with, and a number that grows by 1 a line within it.
+PLACE = ("file", "block", "seq")
+
+
+class MalformedLinesError(ValueError):
+    """A text file has lines that cannot be parsed."""
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``(file, block, seq, line)``; :func:`with_line_numbers` turns places into line numbers."""
+    return spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"),
+    )
+
+
+def with_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` that come from ``lines``, with ``line_no``, from 1 in each file, in the place of ``block`` and ``seq``.
+
+    Only the number of lines of each block is gathered, so no line moves but
+    those in ``rows``.
+    """
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"))
+        .select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    )
+    numbered = rows.join(blocks, ["file", "block"])
+    others = [c for c in rows.columns if c not in PLACE]
+    return numbered.select("file", (F.col("before") + F.col("seq") - F.col("first") + 1).alias("line_no"), *others)
+
+
+def _only_good(parsed: ParsedEdgeLines | ParsedStateLines, lines: DataFrame, bad_lines: str) -> None:
+    """Fail, with the places of the first malformed lines, unless they are to be dropped."""
+    if bad_lines not in ("fail", "drop"):
+        raise ValueError(f"bad_lines is 'fail' or 'drop', not {bad_lines!r}")
+    if bad_lines == "fail":
+        found = with_line_numbers(parsed.quarantine(), lines).orderBy("file", "line_no").limit(5).collect()
+        if found:
+            raise MalformedLinesError("; ".join(f"{r['file']}, line {r['line_no']}: {r['reason']}: {r['line'][:100]!r}" for r in found))
 
 
 # ---------------------------------------------------------------------------
@@ -79,9 +116,16 @@ def parse_edge_lines(lines: DataFrame, keys: tuple[str, ...] = ("file", "line_no
     return ParsedEdgeLines(classified)
 
 
-def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """Edges ``(src, dst)`` from edge-list text files; malformed lines are dropped."""
-    return parse_edge_lines(read_text_lines(spark, path), keys=("file",)).edges().select("src", "dst")
+def read_edge_list(spark: SparkSession, path: str, bad_lines: str = "fail") -> DataFrame:
+    """Edges ``(src, dst)`` from edge-list text files.
+
+    A malformed line is an error that names its file and number, found in a scan
+    of its own before anything else runs; ``bad_lines="drop"`` leaves such lines out.
+    """
+    lines = read_text_lines(spark, path)
+    parsed = parse_edge_lines(lines, keys=PLACE)
+    _only_good(parsed, lines, bad_lines)
+    return parsed.edges().select("src", "dst")
 
 
 # ---------------------------------------------------------------------------
@@ -148,12 +192,14 @@ def parse_state_lines(lines: DataFrame, keys: tuple[str, ...] = ("snapshot", "li
     return ParsedStateLines(classified)
 
 
-def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
-    """``(vertex, rank, neighbors)`` from saved rank-state text; bad lines dropped."""
-    lines = read_text_lines(spark, path, "file")
-    return parse_state_lines(lines, keys=("file",)).good().select("vertex", "rank", "neighbors")
+def read_rank_state(spark: SparkSession, path: str, bad_lines: str = "fail") -> DataFrame:
+    """``(vertex, rank, neighbors)`` from saved rank-state text; malformed lines as in :func:`read_edge_list`."""
+    lines = read_text_lines(spark, path)
+    parsed = parse_state_lines(lines, keys=PLACE)
+    _only_good(parsed, lines, bad_lines)
+    return parsed.good().select("vertex", "rank", "neighbors")
 
 
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
+def read_ranks(spark: SparkSession, path: str, bad_lines: str = "fail") -> DataFrame:
     """``(vertex, rank)`` from rank-state text or a final ranking (extra tokens ignored)."""
-    return read_rank_state(spark, path).select("vertex", "rank")
+    return read_rank_state(spark, path, bad_lines).select("vertex", "rank")

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +9,7 @@ from rankflow.sources import fs
 from rankflow.plans import text_jobs
 from rankflow.operators.compare import max_rank_delta, rank_deltas
 from rankflow.sources import sinks
-from rankflow.sources.text import parse_edge_lines, parse_state_lines, read_edge_list, read_rank_state
+from rankflow.sources.text import MalformedLinesError, parse_edge_lines, parse_state_lines, read_edge_list, read_rank_state, read_text_lines
 
 
 def lines_df(spark, texts, key="file"):
@@ -101,3 +104,38 @@ def test_text_jobs_write_as_many_files_as_asked_for(spark, scratch):
     lines = [r["value"].split("\t") for r in spark.read.text(f"{scratch}/job/ranking").collect()]
     assert len(fs.list_files(spark, f"{scratch}/job/ranking")) == 3
     assert len(lines) == 50
+
+
+def test_malformed_lines_are_named_by_file_and_number(spark, scratch):
+    """Blocks of a few bytes, so that files are read in many pieces."""
+    lines = {"a.txt": [f"{i} {i + 1}" for i in range(300)], "b.txt": ["x y"] * 40}
+    lines["a.txt"][123] = lines["a.txt"][297] = lines["b.txt"][0] = "1 2 3"
+    Path(f"{scratch}/edges").mkdir()
+    for name, rows in lines.items():
+        Path(f"{scratch}/edges/{name}").write_text("\n".join(rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+    try:
+        assert read_text_lines(spark, f"{scratch}/edges").select("file", "block").distinct().count() > 8
+        with pytest.raises(MalformedLinesError) as error:
+            read_edge_list(spark, f"{scratch}/edges")
+        assert [int(n) for n in re.findall(r"line (\d+)", str(error.value))] == [124, 298, 1]
+        assert read_edge_list(spark, f"{scratch}/edges", bad_lines="drop").count() == 337
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_state_jobs_without_any_snapshot(spark, scratch):
+    spark.createDataFrame([], "snapshot STRING, line_no LONG, line STRING").write.parquet(f"{scratch}/state_lines.parquet")
+    jobs = [
+        text_jobs.compare_snapshots_max_change, text_jobs.rank_contributions, text_jobs.incoming_rank, text_jobs.rank_one_round,
+        text_jobs.iterate_state_rounds, text_jobs.resume_rank_from_state, text_jobs.finish_ranking, text_jobs.export_rank_state_text,
+    ]
+    for job in jobs:
+        assert job(spark, scratch).collect() == []
+
+
+def test_latest_snapshot_by_number(spark):
+    names = ["run-000001/round-10", "run-000001/round-9", "run-000001/round-9", "other"]
+    lines = spark.createDataFrame([(n,) for n in names], "snapshot STRING")
+    assert text_jobs.latest_snapshots(lines) == ["run-000001/round-9", "run-000001/round-10"]
