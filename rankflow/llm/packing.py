@@ -38,7 +38,7 @@ class WordTokenizer(dict):
     plain words go straight to its merge table.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
@@ -112,7 +112,8 @@ class Packer:
             pieces = self.open[fill].pop()
             self.level[fill] -= 1
             self.n_open -= 1
-        pieces.append((doc, full, ids[full:]))
+        # A copy, so that an open sequence does not hold on to a whole long document.
+        pieces.append((doc, full, ids[full:].copy()))
         if fill + size == self.length:
             yield pieces
             return
