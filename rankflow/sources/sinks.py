@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.text import format_rank
 from rankflow.operators.ordering import with_global_position
 from rankflow.sources import fs
+from rankflow.workspace import new_job_dir
 
 
 class OutputHoldsInputError(ValueError):
@@ -53,17 +54,22 @@ def write_ranking(ranks: DataFrame, path: str, num_files: int, value_col: str =
     """Write ``(vertex, value)`` as ``vertex<TAB>value`` lines, highest value first.
 
     Files in name order hold one globally sorted list: value descending, then
-    vertex ascending.
+    vertex ascending.  The rows are computed once and kept until they are
+    sorted, because finding the ranges reads them a second time.
     """
     refuse_own_input(ranks, path)
+    spark, kept = ranks.sparkSession, new_job_dir(ranks.sparkSession, "unsorted")
+    rows = ranks.select("vertex", value_col)
+    rows.write.parquet(kept)
     order = [F.col(value_col).desc(), F.col("vertex").asc()]
     (
-        ranks.repartitionByRange(num_files, *order)
+        spark.read.schema(rows.schema).parquet(kept).repartitionByRange(num_files, *order)
         .sortWithinPartitions(*order)
         .select(F.concat_ws("\t", F.col("vertex"), format_rank(F.col(value_col))).alias("value"))
         .write.mode("overwrite")
         .text(path)
     )
+    fs.delete_own(spark, kept)
 
 
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:

@@ -139,3 +139,16 @@ def test_latest_snapshot_by_number(spark):
     names = ["run-000001/round-10", "run-000001/round-9", "run-000001/round-9", "other"]
     lines = spark.createDataFrame([(n,) for n in names], "snapshot STRING")
     assert text_jobs.latest_snapshots(lines) == ["run-000001/round-9", "run-000001/round-10"]
+
+
+def test_a_ranking_is_computed_once_for_its_sorted_text(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for rows in batches:
+            computed.add(len(rows))
+            yield rows
+
+    ranks = spark.range(500).selectExpr("CAST(id AS STRING) AS vertex", "CAST(id % 3 AS DOUBLE) AS rank").mapInPandas(noted, "vertex STRING, rank DOUBLE")
+    sinks.write_ranking(ranks, f"{scratch}/ranking", 4)
+    assert computed.value == 500 and spark.read.text(f"{scratch}/ranking").count() == 500
