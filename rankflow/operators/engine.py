@@ -31,7 +31,8 @@ Plan shape, chosen for graphs with billions of edges:
   lets a stopped run resume.  Only the last two rounds, and those where runs
   stopped, are kept.
 * Several parameter sets run side by side in one plan, as columns of the same
-  rows; a run that stops drops out of the following rounds.
+  rows; a run that stops drops out of the following rounds.  Planning time grows
+  steeply with their number, so beyond about four, use a job for each.
 
 Rounds are planned in a session of their own, so their settings touch no other
 query.  The only rows that reach the driver are a round's statistics.
@@ -179,6 +180,8 @@ def engine_session(spark: SparkSession, buckets: int) -> SparkSession:
     engine.conf.set("spark.sql.shuffle.partitions", str(buckets))
     engine.conf.set("spark.sql.adaptive.enabled", "false")
     engine.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # With columns for many runs, deriving filters from them takes longer than the round.
+    engine.conf.set("spark.sql.constraintPropagation.enabled", "false")
     # Each bucket is one sorted file, so merge joins need no sort.
     engine.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
     return engine

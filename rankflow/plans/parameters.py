@@ -1,8 +1,7 @@
 """Ranking the follow graph under several parameter sets at once.
 
-``run_configs`` holds a handful of parameter sets.  All of them run side by
-side in one ranking job: the rank rows have columns for each, the link table is
-shared, and a run drops out as soon as it stops.  A run that reaches its
+``run_configs`` holds a handful of parameter sets.  They share the prepared
+links, and each is a ranking job of its own; several jobs run at once.  A run that reaches its
 round limit without converging gives no rows and is listed in the job's
 ``failed.json`` report.
 """
@@ -10,6 +9,8 @@ round limit without converging gives no rows and is listed in the job's
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from rankflow.sources import fs
 from rankflow.sources import tables as S
 from rankflow.workspace import new_job_dir
 
+#: Ranking jobs that share the cluster at a time.
+JOBS_AT_ONCE = 8
+
 
 def load_configs(configs: DataFrame, personalized: bool) -> dict[int, RankConfig]:
     """Parameter sets keyed by ``config_id`` (the table has about ten rows)."""
@@ -43,16 +47,23 @@ def _run_all(spark: SparkSession, tables_dir: str, personalized: bool, job: str,
     if not configs:
         return spark.createDataFrame([], schema), out
     graph = prepare_graph(S.follow_edges(spark, tables_dir))
-    ranking = RankingJob(graph, configs, f"{out}/rounds").start()
-    outcomes = ranking.run()
+
+    def ranked(run: int) -> RankingJob:
+        job = RankingJob(graph, {run: configs[run]}, f"{out}/rounds/run-{run}").start()
+        job.run()
+        return job
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        jobs = list(pool.map(ranked, sorted(configs)))
     graph.release()
+    outcomes = {r: o for job in jobs for r, o in job.outcomes.items()}
     failed = sorted(r for r, o in outcomes.items() if o.failed)
     fs.write_text(
         spark,
         f"{out}/failed.json",
         json.dumps({"failed": failed, "rounds": {str(r): o.stop_round for r, o in outcomes.items()}}),
     )
-    return ranking.all_ranks(), out
+    return reduce(DataFrame.unionByName, [job.all_ranks() for job in jobs]), out
 
 
 def parameter_sweep_rank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
