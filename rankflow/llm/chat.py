@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ TURN_START, TURN_END = "### ", "</turn>\n"
 _STAND_INS = ("a-b", "c-d")
 
 
-@lru_cache(1024)
 def escaped(text: str) -> str:
     r"""``text`` with ``\`` before each ``\``, ``#`` and the slash of ``</``, so that it holds no control string."""
     return re.sub(r"[\\#]|(?<=<)/", r"\\\g<0>", text)
@@ -43,11 +42,20 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
+@cache
+def _marked(role: str, text: str) -> str:
+    return TURN_START + _escaped_role(role) + ": " + escaped(text) + TURN_END
+
+
 def marked_turns(messages: list[Message]) -> str:
-    """The default template: ``### role: text</turn>`` per message, one after another."""
-    return "".join(
-        TURN_START + _escaped_role(m["role"]) + ": " + escaped(m["text"]) + TURN_END for m in messages
-    )
+    """The default template: ``### role: text</turn>`` per message, one after another.
+
+    Turns are remembered, as each is rendered again with every turn after it.
+    A single message begins another conversation, so the last one's are forgotten.
+    """
+    if len(messages) == 1:
+        _marked.cache_clear()
+    return "".join([_marked(m["role"], m["text"]) for m in messages])
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 from rankflow.llm import chat as C
 
@@ -24,6 +25,16 @@ def test_spans_of_a_template_that_only_appends():
     assert [output[a:b] for a, b in texts] == ["[", "[x/]"]
 
 
+def test_long_conversations_are_rendered_quickly():
+    # Made up for the test.
+    messages = [{"role": ("user", "assistant")[n % 2], "text": f"turn {n} # " + "words " * (n % 50)} for n in range(2000)]
+    start = time.process_time()
+    output, turns, texts, rewritten = C.located(messages, C.marked_turns)
+    assert time.process_time() - start < 15  # about 2 on an idle core; without remembered turns over 70
+    assert rewritten is None and turns[-1][1] == len(output)
+    assert [C.unescaped(output[a:b]) for a, b in texts] == [m["text"] for m in messages]
+
+
 def test_conversations_with_odd_rows(spark):
     # Made up for the test, control strings included.
     rows = [
