@@ -1,14 +1,18 @@
 """Replacement of personal data by consistent stand-ins.
 
 Personal data found by pattern is replaced, not blanked: an e-mail address by
-another one, a phone number by one in the same format, a name by one of the
-same gender and script.  The stand-in comes from a keyed hash, so without the
+another one, a phone or account number by one in the same format, a name by one
+of the same gender and script.  The stand-in comes from a keyed hash, so without the
 key it does not lead back.  The same value gets the same stand-in everywhere
 (coreference), and different values get different ones (distinctness): stand-ins
 that clash with each other, or with a value that really occurs, are drawn again.
 
-All of it is column expressions and joins over the distinct values; texts
-without personal data are never shuffled.
+A name is known by a title before it or by a common given name at its start.
+In a text that names somebody, each of the name's words is then replaced
+wherever it stands alone too, so "Mr John Smith", "Smith" and "John" stay one person.
+
+All of it is column expressions and joins over the distinct values.  Texts are
+searched once, and those without personal data are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,10 +21,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow.llm.tables import saved
+from rankflow.operators.skew import spread_join
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
-SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|(?:sk|ghp|pk)[-_][0-9A-Za-z]{20,64})(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|pk)[-_][0-9A-Za-z]{20,64})(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[\p{N}])"
+#: Eight groups, or fewer around "::" in the ranges for public, private and link-local use.
+ADDRESS6 = (
+    r"(?<![\p{L}\p{N}:])(?=[0-9A-Fa-f]{1,4}:)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[23][0-9A-Fa-f]{3}|[Ff][CDEcde][0-9A-Fa-f]{2})(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\p{N}:])"
+)
+#: International bank account numbers: country, check digits, bank and account, 15 to 34 characters in all.
+ACCOUNT = (
+    r"(?<![\p{L}\p{N}])(?=[A-Z]{2}[0-9]{2})(?=[A-Z]{2}(?: ?[0-9A-Z]){13,32})[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){1,2}(?: ?[0-9]{4}){1,5}"
+    r"(?: ?(?=[A-Z]{0,3}[0-9])[0-9A-Z]{1,4}){0,2}(?![\p{L}\p{N}])"
+)
 #: Numbers with a country code or an area code in brackets.
 _MARKED_PHONE = (
     r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![\p{N}])|\([0-9]{3}\)[ .-]?[0-9]{3}(?:[ -][0-9]{2}){2}(?![\p{N}])"
@@ -34,74 +49,111 @@ _NATIONAL_PHONE = (
 )
 PHONE = rf"(?<![\p{{N}}])(?=[0-9(+])(?:{_MARKED_PHONE}|{_NATIONAL_PHONE})"
 NUMBER = r"(?<![\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\p{N}])"
+#: Common given names by gender and script: they begin a name, and serve as stand-ins.
+GIVEN = {
+    "man-latin": (
+        "Adam Albert Alexander Andreas Andrew Anthony Antonio Bruno Carl Carlos Charles Christopher Daniel David Edward Emil Felix Fernando François George "
+        "Hans Henri Hugo Ivan James Jean John Jonas Joseph José Juan Julien Jürgen Kevin Klaus Leo Luis Manuel Martin Matthew Michael Miguel Nicolas Oscar Pablo "
+        "Patrick Paul Pedro Peter Philippe Pierre Richard Robert Simon Stefan Steven Thomas Tobias Victor Walter William Wolfgang"
+    ).split(),
+    "woman-latin": (
+        "Alice Amanda Andrea Angela Anna Barbara Bella Birgit Carmen Catherine Chantal Clara Claudia Deborah Diana Elena Elizabeth Emily Emma Flora Helen Ingrid "
+        "Irene Isabelle Jennifer Jessica Julia Karen Karin Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika Nathalie Nicole Nina Olivia "
+        "Patricia Petra Rebecca Rosa Sabine Sandra Sarah Sofia Sophie Stephanie Susan Susanne Sylvie Ursula Vera"
+    ).split(),
+    "man-cyrillic": "Александр Алексей Андрей Антон Борис Виктор Владимир Глеб Денис Дмитрий Егор Иван Михаил Николай Олег Сергей".split(),
+    "woman-cyrillic": "Анастасия Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Нина Ольга Светлана Татьяна Юлия".split(),
+}
 #: Titles by gender.
 MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Sr|Господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-NAME = rf"(?<![\p{{L}}])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
-PERSONAL = "|".join((EMAIL, SECRET, ADDRESS, PHONE, NUMBER, NAME))
+_TITLE = rf"(?:{MEN}|{WOMEN})\.? (?:\p{{Lu}}\. ?)*"
+_GIVEN_WOMEN = "|".join(GIVEN["woman-latin"] + GIVEN["woman-cyrillic"])
+_ANY_GIVEN = "|".join(name for names in GIVEN.values() for name in names)
+#: A word of a name, such as Smith, O'Brien or McDonald, and one in capitals.
+_WORD, _CAPITALS = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?", r"\p{Lu}{2,}+(?!\p{L})"
+NAME = (
+    rf"(?<!\p{{L}})(?=\p{{Lu}}\p{{Ll}})(?:{_TITLE}(?:{_WORD}(?:[ -]{_WORD}){{0,2}}|{_CAPITALS})"
+    rf"|(?:{_ANY_GIVEN})(?:-{_WORD})?(?: \p{{Lu}}\.)*(?: {_WORD}){{1,2}})"
+)
+#: Nothing here begins inside a word or number, but for numbers right after a word.
+_START = r"(?<!\p{N})(?:(?<!\p{L})|(?=[0-9(+]))"
+PERSONAL = f"{_START}(?:{'|'.join((EMAIL, SECRET, ADDRESS, ADDRESS6, PHONE, NUMBER, ACCOUNT, NAME))})"
+#: For texts that name somebody: also each word that may be part of the name.
+_PERSONAL_OR_WORD = rf"{PERSONAL}|(?<!\p{{L}})(?:{_WORD}|{_CAPITALS})"
 
-#: Given names by gender and script.
-GIVEN = {
-    "man-latin": "Adam Bruno Carl Daniel Emil Felix Hugo Ivan Jonas Leo Martin Oscar Paul Robin Simon Victor".split(),
-    "woman-latin": "Alice Bella Clara Diana Emma Flora Helen Irene Julia Laura Maria Nina Olivia Rosa Sofia Vera".split(),
-    "man-cyrillic": "Антон Борис Виктор Глеб Денис Егор Иван Олег".split(),
-    "woman-cyrillic": "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
-}
 #: Syllables of surnames by script.
 SYLLABLES = {"latin": "ba del fo gar hin kem lo mar nis pol ren sa tor val wen zel".split(),
              "cyrillic": "ба вел гор дин кем лон мар нис пол рен сав тор фед хар чен шин".split()}
 
 
-def _pick(options: list[str], digest: Column, at: Column | int) -> Column:
-    """One of 16 or 8 ``options`` by the hexadecimal digit of ``digest`` at ``at``."""
-    digit = F.conv(F.substring(digest, F.lit(at) if isinstance(at, int) else at, F.lit(1)), 16, 10).cast("int")
-    return F.element_at(F.array(*map(F.lit, options)), digit % len(options) + 1)
+def _number(digest: Column, at: Column | int, width: int) -> Column:
+    """The number that ``width`` hexadecimal digits of ``digest`` from ``at`` on make."""
+    return F.conv(F.substring(digest, F.lit(at) if isinstance(at, int) else at, F.lit(width)), 16, 10).cast("long")
 
 
-def _kind(value: Column) -> Column:
-    return (
-        F.when(value.contains("@"), "email").when(value.rlike(rf"^(?:{ADDRESS})$"), "address").when(value.rlike(rf"^(?:{PHONE})$"), "phone")
-        .when(value.rlike(r"^[0-9][0-9 -]*$"), "number").when(value.rlike(rf"^(?:{SECRET})$"), "secret").otherwise("name")
-    )
+def _pick(options: list[str], number: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, options)), (number % len(options) + 1).cast("int"))
 
 
-def _names(value: Column) -> Column:
-    """The words of a name, after its title."""
-    return F.split(F.regexp_replace(value, r"^\p{L}+\.? ", ""), "[ -]")
+def _kind(value: Column) -> Column:
+    kinds = {"address": ADDRESS, "address6": ADDRESS6, "phone": PHONE, "number": "[0-9][0-9 -]*", "secret": SECRET, "account": ACCOUNT}
+    out = F.when(value.contains("@"), "email")
+    for kind, pattern in kinds.items():
+        out = out.when(value.rlike(rf"^(?:{pattern})$"), kind)
+    return out.otherwise("name")
 
 
-def _name_kind(value: Column, is_last: Column) -> Column:
+def _name_keys(value: Column) -> Column:
+    """``kind:word`` for each word of a name but titles and initials; the last one is the surname."""
+    words = F.filter(F.split(F.regexp_replace(value, f"^{_TITLE}", ""), "[ -]"), lambda w: ~w.endswith("."))
     script = F.when(value.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike(rf"^(?:{MEN})\b\.? "), "man-").otherwise("woman-")
-    return F.concat(F.when(is_last, "surname-").otherwise(gender), script)
+    woman = value.rlike(rf"^(?:(?:{WOMEN})\.? |(?:{_GIVEN_WOMEN})[ -])")
+    given = F.when(woman, "woman-").otherwise("man-")
+    return F.transform(words, lambda w, i: F.concat(F.when(i == F.size(words) - 1, "surname-").otherwise(given), script, F.lit(":"), F.initcap(w)))
+
+
+def _key(value: Column, kind: Column) -> Column:
+    """``kind:normal form`` of a value that is no name."""
+    normal = (
+        F.when(kind.isin("phone", "number"), F.regexp_replace(value, "[^0-9]", "")).when(kind.isin("email", "address6"), F.lower(value))
+        .when(kind == "account", F.replace(value, F.lit(" "), F.lit(""))).otherwise(value)
+    )
+    return F.concat(kind, F.lit(":"), normal)
 
 
-def _keys(value: Column) -> Column:
-    """What of ``value`` gets a stand-in: ``kind:normal form``, one for each word of a name."""
-    kind = _kind(value)
-    normal = F.when(kind.isin("phone", "number"), F.regexp_replace(value, "[^0-9]", "")).when(kind == "email", F.lower(value)).otherwise(value)
-    names = _names(value)
-    return F.when(
-        kind == "name", F.transform(names, lambda w, i: F.concat(_name_kind(value, i == F.size(names) - 1), F.lit(":"), w))
-    ).otherwise(F.array(F.concat(kind, F.lit(":"), normal)))
+def _classified(values: Column) -> Column:
+    return F.transform(values, lambda v: F.struct(v.alias("value"), _kind(v).alias("kind")))
+
+
+def _keys(found: Column) -> Column:
+    """What of a classified value gets a stand-in."""
+    return F.when(found["kind"] == "name", _name_keys(found["value"])).otherwise(F.array(_key(found["value"], found["kind"])))
 
 
 def _stand_in(key: Column, digest: Column, draw: Column) -> Column:
     """A stand-in for ``kind:normal form`` from 128 hexadecimal digits that depend on the key and the draw."""
     kind, normal = F.substring_index(key, ":", 1), F.expr("substring(key, instr(key, ':') + 1)")
 
-    def number(at: Column | int, width: int) -> Column:
-        return F.conv(F.substring(digest, F.lit(at) if isinstance(at, int) else at, F.lit(width)), 16, 10).cast("long")
-
     places = F.sequence(F.lit(1), F.length(normal))
-    digits = F.array_join(F.transform(places, lambda i: (number((i - 1) * 4 % 124 + 1, 4) % 10).cast("string")), "")
+    digit = lambda i: (_number(digest, (i - 1) * 4 % 124 + 1, 4) % 10).cast("string")
+    digits = F.array_join(F.transform(places, digit), "")
     in_secret = F.array_join(F.transform(places, lambda i: F.substring(digest, (i - 1) % 128 + 1, F.lit(1))), "")
-    octets = F.concat_ws(".", (number(1, 6) % 223 + 1).cast("string"), *[(number(1 + 6 * i, 6) % 256).cast("string") for i in (1, 2, 3)])
+    octets = F.concat_ws(".", (_number(digest, 1, 6) % 223 + 1).cast("string"), *[(_number(digest, 1 + 6 * i, 6) % 256).cast("string") for i in (1, 2, 3)])
+    # The range for documentation.
+    groups = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, 1 + 4 * i, 4) for i in range(6)])
+    letter = lambda i: F.char(F.lit(65) + _number(digest, (i - 1) * 4 % 124 + 1, 4) % 26)
+    account = F.array_join(
+        F.transform(F.split(normal, ""), lambda c, i: F.when(i < 2, c).when(c.rlike("[0-9]"), digit(i + 1)).otherwise(letter(i + 1))), ""
+    )
     # Names are few, so each new draw makes them longer.
-    surname = {s: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), draw + 3), lambda i: _pick(SYLLABLES[s], digest, i)), "")) for s in SYLLABLES}
-    given = {k: F.concat(_pick(v, digest, 1), F.when(draw > 0, F.concat(F.lit("-"), surname[k.split("-")[1]])).otherwise("")) for k, v in GIVEN.items()}
+    surname = {
+        s: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), draw + 3), lambda i: _pick(SYLLABLES[s], _number(digest, i, 1))), "")) for s in SYLLABLES
+    }
+    longer = lambda k: F.when(draw > 0, F.concat(F.lit("-"), surname[k.split("-")[1]])).otherwise("")
+    given = {k: F.concat(_pick(names, _number(digest, 60, 6)), longer(k)) for k, names in GIVEN.items()}
     out = (
         F.when(kind == "email", F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@mail.example")))
-        .when(kind == "address", octets)
+        .when(kind == "address", octets).when(kind == "address6", groups).when(kind == "account", account)
         .when(kind == "phone", digits).when(kind == "number", digits)
         .when(kind == "secret", F.when(normal == F.upper(normal), F.upper(in_secret)).otherwise(in_secret))
     )
@@ -111,10 +163,7 @@ def _stand_in(key: Column, digest: Column, draw: Column) -> Column:
 
 
 def stand_ins(keys: DataFrame, secret_key: str) -> DataFrame:
-    """``(key, stand_in)`` for each distinct ``key``, all stand-ins of a kind different and none a value that occurs.
-
-    Given names are shared by many people, so they may be shared here too.
-    """
+    """``(key, stand_in)`` for each distinct ``key``, all stand-ins of a kind different and none a value that occurs."""
     waiting, settled = saved(keys.select("key", F.lit(0).alias("draw")), "stand-in-keys"), None
     real = waiting.select(F.col("key").alias("full"))
     while True:
@@ -125,8 +174,7 @@ def stand_ins(keys: DataFrame, secret_key: str) -> DataFrame:
         taken = real if settled is None else real.unionAll(settled.select("full"))
         first = F.row_number().over(Window.partitionBy("full").orderBy("key")) == 1
         checked = drawn.join(taken.distinct().withColumn("used", F.lit(True)), "full", "left").withColumn("first", first)
-        shared = F.col("key").rlike("^(?:wo)?man-")
-        checked = saved(checked.withColumn("ok", shared | (F.col("first") & F.col("used").isNull())), "stand-ins")
+        checked = saved(checked.withColumn("ok", F.col("first") & F.col("used").isNull()), "stand-ins")
         good = checked.where("ok").select("key", "stand_in", "full")
         settled = good if settled is None else settled.unionAll(good)
         waiting = checked.where("NOT ok").select("key", (F.col("draw") + 1).alias("draw"))
@@ -135,43 +183,64 @@ def stand_ins(keys: DataFrame, secret_key: str) -> DataFrame:
 
 
 def _in_format(value: Column, stand_in: Column) -> Column:
-    """The digits of ``stand_in`` in the places of the digits of ``value``."""
-    before = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i), "[^0-9]", ""))
+    """The characters of ``stand_in`` in the places of the digits and capitals of ``value``."""
+    before = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i), "[^0-9A-Z]", ""))
     return F.array_join(
-        F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(stand_in, before(i) + 1, F.lit(1))).otherwise(c)), ""
+        F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[0-9A-Z]"), F.substring(stand_in, before(i) + 1, F.lit(1))).otherwise(c)), ""
     )
 
 
-def _replaced(value: Column, known: Column) -> Column:
-    kind, keys = _kind(value), _keys(value)
-    one = F.element_at(known, keys[0])
-    title = F.regexp_extract(value, r"^\p{L}+\.? ", 0)
-    name = F.concat(title, F.array_join(F.transform(keys, lambda k: F.element_at(known, k)), " "))
-    return F.when(kind == "name", name).when(kind.isin("phone", "number"), _in_format(value, one)).otherwise(one)
+def _renamed(word: Column, known: Column, is_last: Column) -> Column:
+    """The stand-in of a name's ``word``, the last one first looked for among surnames; words not in ``known`` stay."""
+    of = lambda kinds: F.coalesce(*[F.element_at(known, F.concat(F.lit(f"{kind}:"), word["normal"])) for kind in kinds])
+    surname, given = of([f"surname-{s}" for s in SYLLABLES]), of(GIVEN)
+    new = F.when(is_last, F.coalesce(surname, given)).otherwise(F.coalesce(given, surname))
+    return F.coalesce(F.when(word["word"] == F.upper(word["word"]), F.upper(new)).otherwise(new), word["word"])
+
+
+def _name_replaced(name: Column, known: Column) -> Column:
+    words = F.transform(F.split(name, "(?<=[ -])|(?=[ -])"), lambda w: F.struct(w.alias("word"), F.initcap(w).alias("normal")))
+    return F.array_join(F.transform(words, lambda w: _renamed(w, known, name.endswith(w["word"]))), "")
+
+
+def _replaced(found: Column, known: Column) -> Column:
+    value, kind = found["value"], found["kind"]
+    one = F.element_at(known, _key(value, kind))
+    return F.when(kind == "name", _name_replaced(value, known)).when(kind.isin("phone", "number", "account"), _in_format(value, one)).otherwise(one)
 
 
 def without_personal_data(docs: DataFrame, secret_key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with stand-ins in ``text_col`` for e-mail and network addresses, phone and card numbers, secrets and titled names.
+    """``docs`` with stand-ins in ``text_col`` for e-mail and network addresses, phone, card and account numbers, secrets and names.
 
     Everything else in a text stays as it is; null, empty and clean texts are
-    unchanged, and repeated rows are changed alike.
+    unchanged, and repeated rows are changed alike.  A name without a title
+    whose given name is not in ``GIVEN`` is not found.
     """
-    text = F.col(text_col)
-    personal = F.coalesce(text.rlike(PERSONAL), F.lit(False))
-    values = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     names = [F.col(f"`{c}`") for c in docs.columns]
-    keys = F.array_distinct(F.flatten(F.transform(values, _keys)))
-    found = saved(docs.where(personal).select(F.md5(text.cast("binary")).alias("_text_key"), F.explode(keys).alias("key")).distinct(), "personal-data")
+    values = _classified(F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(PERSONAL), F.lit(0)))
+    searched = saved(docs.select(F.struct(*names).alias("doc"), values.alias("values")), "searched")
+    text, personal = F.col("doc")[text_col], F.coalesce(F.size("values") > 0, F.lit(False))
+    changed = searched.where(personal).withColumn("text_key", F.md5(text.cast("binary"))).withColumn("n", F.monotonically_increasing_id())
+    keys = F.array_distinct(F.flatten(F.transform("values", _keys)))
+    found = saved(changed.select("text_key", F.explode(keys).alias("key")).distinct(), "personal-data")
     known = (
-        found.join(stand_ins(found.select("key").distinct(), secret_key), "key")
-        .groupBy("_text_key").agg(F.map_from_entries(F.collect_list(F.struct("key", "stand_in"))).alias("_known"))
+        spread_join(found, stand_ins(found.select("key").distinct(), secret_key), "key", "text_key")
+        .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("key", "stand_in"))).alias("known"))
+    )
+
+    def rewritten(pattern: str, values: Column) -> Column:
+        put_in = F.concat(F.transform(values, lambda v: _replaced(v, F.col("known"))), F.array(F.lit("")))
+        return F.array_join(F.flatten(F.zip_with(F.split(text, pattern, -1), put_in, lambda a, b: F.array(a, b))), "")
+
+    every_word = _classified(F.regexp_extract_all(text, F.lit(_PERSONAL_OR_WORD), F.lit(0)))
+    names_somebody = F.exists(F.map_keys("known"), lambda k: k.startswith("surname-"))
+    new_text = F.when(names_somebody, rewritten(_PERSONAL_OR_WORD, every_word)).otherwise(
+        rewritten(PERSONAL, F.col("values"))
     )
-    between = F.split(text, PERSONAL, -1)
-    put_in = F.concat(F.transform(values, lambda v: _replaced(v, F.col("_known"))), F.array(F.lit("")))
-    new_text = F.array_join(F.flatten(F.zip_with(between, put_in, lambda a, b: F.array(a, b))), "")
-    changed = docs.where(personal).withColumn("_text_key", F.md5(text.cast("binary"))).join(known, "_text_key")
-    changed = changed.select(*[new_text.alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
-    return docs.where(~personal).select(*names).unionAll(changed)
+    # Copies of one text may be many, so they are dealt over several tasks.
+    changed = spread_join(changed, known, "text_key", "n")
+    changed = changed.select(*[(new_text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
+    return searched.where(~personal).select("doc.*").unionAll(changed)
 
 
 def personal_data_report(spark, tables_dir: str) -> DataFrame:
