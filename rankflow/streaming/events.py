@@ -36,7 +36,7 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
-#: Files read together.  Each batch rewrites the published tables, so few large batches cost less.
+#: Files read together.  Each batch rewrites the buckets that it touches, so few large batches cost less.
 FILES_PER_BATCH = 1000
 
 

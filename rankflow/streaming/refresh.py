@@ -43,7 +43,7 @@ def merge_event_stream(
     last_events = VersionedTable(spark, f"{out}/last_events", ddl_schema(spark, LAST_EVENT_DDL), ["src", "dst"])
     pairs = VersionedTable(spark, f"{out}/follow_pairs", ddl_schema(spark, PAIR_DDL), ["src", "dst"])
     if not pairs.versions():
-        base_pairs.select("src", "dst").write.mode("overwrite").parquet(pairs.version_path(BASE_VERSION))
+        pairs.upsert(BASE_VERSION, base_pairs.select("src", "dst"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("src", "dst").distinct()

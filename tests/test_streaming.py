@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankflow.plans import events as jobs
 from rankflow.streaming import events as SE
 from rankflow.streaming.refresh import merge_event_stream
+from rankflow.streaming.sinks import VersionedTable, ddl_schema
 
 SCHEMA = "event_id BIGINT, event_time TIMESTAMP, ingest_time TIMESTAMP, src STRING, dst STRING, action STRING, client STRING"
 
@@ -81,3 +82,26 @@ def test_a_table_in_one_file_or_several_in_any_order_gives_the_same_events(spark
     for folder in (one, several):
         clean = jobs.dedupe_follow_events(spark, folder, f"{folder}/job")
         assert sorted(r["event_id"] for r in clean.collect()) == list(range(90))
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table", ddl_schema(spark, "k STRING, n BIGINT"), ["k"])
+    frame = lambda rows: spark.createDataFrame(rows, "k STRING, n BIGINT")
+    rows = lambda: sorted(tuple(r) for r in table.read().collect())
+    table.upsert(0, frame([(f"k{i}", i) for i in range(100)]))
+    before = set(table.read().inputFiles())
+    table.upsert(1, frame([("k7", 70)]))
+    want = sorted((f"k{i}", 70 if i == 7 else i) for i in range(100))
+    after = set(table.read().inputFiles())
+    assert rows() == want and len(after - before) == 1 and len(before - after) == 1
+    # Replaying a batch gives the same version, also from a new process.
+    table = VersionedTable(spark, table.path, table.schema, ["k"])
+    table.upsert(1, frame([("k7", 70)]))
+    assert rows() == want
+    # Rows that are not kept go, and files that older versions hold stay while they are needed.
+    for batch in (2, 3, 4):
+        table.upsert(batch, frame([("k7", 0), (f"new{batch}", batch)]), keep=F.col("n") > 0)
+    assert rows() == sorted([r for r in want if r[0] != "k7"] + [(f"new{b}", b) for b in (2, 3, 4)])
+    # A version whose write was cut off does not count.
+    frame([("half", 1)]).write.parquet(f"{table.path}/v=5/bucket=0")
+    assert table.versions()[-1] == 4
