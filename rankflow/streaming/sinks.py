@@ -64,20 +64,18 @@ class VersionedTable:
         older = [v for v in self.versions() if v < batch_id]
         last = self._manifest(older[-1]) if older else {"buckets": shuffle_partitions(self.spark), "held_by": {}}
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(last["buckets"])).cast("int")
-        # Used three times: for the buckets touched, the keys replaced and the new rows.
-        kept_here = not updates.is_cached
-        updates = updates.persist() if kept_here else updates
-        try:
-            touched = {str(r[0]) for r in updates.select(bucket).distinct().collect()}
-            previous = self._rows({b: v for b, v in last["held_by"].items() if b in touched})
-            untouched = previous.join(updates.select(*self.keys), self.keys, "left_anti")
-            incoming = updates if keep is None else updates.where(keep)
-            names = self.schema.fieldNames()
-            merged = untouched.select(*names).unionByName(incoming.select(*names)).withColumn("bucket", bucket)
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.version_path(batch_id))
-        finally:
-            if kept_here:
-                updates.unpersist()
+        # Used three times, for the buckets touched, the keys replaced and the new rows, but computed once.
+        saved = f"{self.path}/updates-{batch_id}"
+        updates.write.mode("overwrite").parquet(saved)
+        updates = self.spark.read.schema(updates.schema).parquet(saved)
+        touched = {str(r[0]) for r in updates.select(bucket).distinct().collect()}
+        previous = self._rows({b: v for b, v in last["held_by"].items() if b in touched})
+        untouched = previous.join(updates.select(*self.keys), self.keys, "left_anti")
+        incoming = updates if keep is None else updates.where(keep)
+        names = self.schema.fieldNames()
+        merged = untouched.select(*names).unionByName(incoming.select(*names)).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.version_path(batch_id))
+        fs.delete_own(self.spark, saved)
         written = [name[7:] for name in fs.list_children(self.spark, self.version_path(batch_id)) if name.startswith("bucket=")]
         held_by = {b: v for b, v in last["held_by"].items() if b not in touched} | dict.fromkeys(written, batch_id)
         fs.write_text(self.spark, f"{self.version_path(batch_id)}/_buckets.json", json.dumps({"buckets": last["buckets"], "held_by": held_by}))
