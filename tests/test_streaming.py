@@ -84,6 +84,13 @@ def test_a_table_in_one_file_or_several_in_any_order_gives_the_same_events(spark
         assert sorted(r["event_id"] for r in clean.collect()) == list(range(90))
 
 
+def test_current_follows_drop_pairs_that_unfollowed(spark, scratch):
+    # Made up for the test.
+    land(spark, f"{scratch}/landing", "batch-1", [(1, t(1), t(1), "a", "x", "follow", "ios"), (2, t(2), t(2), "b", "x", "follow", "ios"), (3, t(3), t(3), "b", "x", "unfollow", "ios")])
+    got = SE.current_follows(spark, stream(spark, f"{scratch}/landing"), f"{scratch}/job")
+    assert [(r["src"], r["dst"]) for r in got.collect()] == [("a", "x")]
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table", ddl_schema(spark, "k STRING, n BIGINT"), ["k"])
     frame = lambda rows: spark.createDataFrame(rows, "k STRING, n BIGINT")
