@@ -1,15 +1,14 @@
 """Ranking the follow graph under several parameter sets at once.
 
-``run_configs`` holds a handful of parameter sets.  They share the prepared
-links, and each is a ranking job of its own; several jobs run at once.  A run that reaches its
-round limit without converging gives no rows and is listed in the job's
-``failed.json`` report.
+``run_configs`` holds a handful of parameter sets.  They are ranked side by
+side, so that each round reads and joins the links once for all of them.  A run
+that reaches its round limit without converging gives no rows and is listed in
+the job's ``failed.json`` report.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,8 @@ from rankflow.sources import fs
 from rankflow.sources import tables as S
 from rankflow.workspace import new_job_dir
 
-#: Ranking jobs that share the cluster at a time.
-JOBS_AT_ONCE = 8
+#: Parameter sets that are ranked side by side; their columns make the rows of a round wider.
+RUNS_PER_JOB = 8
 
 
 def load_configs(configs: DataFrame, personalized: bool) -> dict[int, RankConfig]:
@@ -48,13 +47,10 @@ def _run_all(spark: SparkSession, tables_dir: str, personalized: bool, job: str,
         return spark.createDataFrame([], schema), out
     graph = prepare_graph(S.follow_edges(spark, tables_dir))
 
-    def ranked(run: int) -> RankingJob:
-        job = RankingJob(graph, {run: configs[run]}, f"{out}/rounds/run-{run}").start()
-        job.run()
-        return job
-
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        jobs = list(pool.map(ranked, sorted(configs)))
+    runs, jobs = sorted(configs), []
+    for k in range(0, len(runs), RUNS_PER_JOB):
+        jobs.append(RankingJob(graph, {r: configs[r] for r in runs[k : k + RUNS_PER_JOB]}, f"{out}/rounds/{k}").start())
+        jobs[-1].run()
     graph.release()
     outcomes = {r: o for job in jobs for r, o in job.outcomes.items()}
     failed = sorted(r for r, o in outcomes.items() if o.failed)

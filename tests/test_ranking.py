@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import brute_rank
+from rankflow.operators import engine
 from rankflow.operators import state as ST
 from rankflow.operators.engine import (
     ConvergenceError,
@@ -123,6 +124,29 @@ def test_multiple_configs_in_one_job(spark, scratch):
             assert got[v] == pytest.approx(want[v], abs=1e-9)
 
 
+def test_eight_configs_in_one_job_share_their_rounds(spark, scratch):
+    """A condition for each run once kept the optimizer busy for minutes."""
+    edges = random_graph(12)
+    configs = {i: RankConfig(damping=0.5 + i / 20, tolerance=0.01) for i in range(7)} | {7: RankConfig(damping=0.5, tolerance=0.0001, check_every=1)}
+    job = RankingJob(prepare_graph(edges_df(spark, edges)), configs, f"{scratch}/run").start()
+    assert job.column[7] == job.column[0] and len(set(job.column.values())) == 7
+    outcomes = job.run()
+    got = {}
+    for r in job.all_ranks().collect():
+        got.setdefault(r["run"], {})[r["vertex"]] = r["rank"]
+    for run, c in configs.items():
+        want, stop = brute_rank(edges, c.damping, c.tolerance, c.check_every)
+        assert outcomes[run].stop_round == stop and got[run] == pytest.approx(want, abs=1e-9)
+
+
+def test_vertices_whose_hashes_meet_get_other_ids(spark, scratch, monkeypatch):
+    """With the first salt all names of one length share an id."""
+    proper = engine.vertex_id
+    monkeypatch.setattr(engine, "vertex_id", lambda name, salt: F.length(name).cast("long") if salt == 0 else proper(name, salt))
+    ranks, outcome = rank_to_convergence(edges_df(spark, SAMPLE), work_dir=f"{scratch}/run")
+    assert outcome.stop_round == 12 and as_dict(ranks) == pytest.approx(SAMPLE_RANKS, abs=1e-6)
+
+
 def test_rounds_then_more_rounds_equal_all_rounds(spark, scratch):
     edges = random_graph(5)
     graph = prepare_graph(edges_df(spark, edges))
