@@ -139,6 +139,24 @@ def test_eight_configs_in_one_job_share_their_rounds(spark, scratch):
         assert outcomes[run].stop_round == stop and got[run] == pytest.approx(want, abs=1e-9)
 
 
+def test_plain_runs_send_the_same_numbers_once(spark, scratch):
+    """However many parameter sets there are, a target gets one sum; a stopped job goes on with it."""
+    edges = random_graph(13)
+    configs = {1: RankConfig(), 2: RankConfig(damping=0.9, max_rounds=300), 3: RankConfig(initial_rank=0.5), 4: RankConfig.fixed(5, damping=0.5, initial_rank=3.0)}
+    graph = prepare_graph(edges_df(spark, edges))
+    job = RankingJob(graph, configs, f"{scratch}/run").start()
+    for _ in range(3):
+        plan = job.next_round()._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("sum(") == 1
+        job.step()
+    job = RankingJob.resume(graph, f"{scratch}/run")
+    outcomes = job.run()
+    for run, c in configs.items():
+        fixed = c.max_rounds if c.tolerance is None else None
+        want, stop = brute_rank(edges, c.damping, c.tolerance, c.check_every, c.initial_rank, c.max_rounds, fixed=fixed)
+        assert outcomes[run].stop_round == stop and as_dict(job.ranks(run)) == pytest.approx(want, abs=1e-9)
+
+
 def test_vertices_whose_hashes_meet_get_other_ids(spark, scratch, monkeypatch):
     """With the first salt all names of one length share an id."""
     proper = engine.vertex_id
