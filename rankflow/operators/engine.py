@@ -60,7 +60,7 @@ DEFAULT_MAX_LINKS_PER_KEY = 1_000_000
 # At most this many sources are treated so; the bound on edges rises with the graph to keep to it.
 MAX_SPREAD_SOURCES = 100_000
 # Links are dealt into buckets of at most about this many, which bounds a task's memory; small graphs still use every core.
-BUCKET_LINKS = 2_000_000
+BUCKET_LINKS = 1_000_000
 MIN_BUCKET_LINKS = 100_000
 MAX_BUCKETS = 100_000
 
@@ -166,9 +166,11 @@ def _save_in_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> str:
 
 
 def bucket_count(spark: SparkSession, n_links: int) -> int:
-    by_size = -(-n_links // BUCKET_LINKS)
-    for_cores = min(spark.sparkContext.defaultParallelism, -(-n_links // MIN_BUCKET_LINKS))
-    return min(max(by_size, for_cores, 1), MAX_BUCKETS)
+    cores = spark.sparkContext.defaultParallelism
+    if n_links <= cores * BUCKET_LINKS:
+        return max(min(cores, -(-n_links // MIN_BUCKET_LINKS)), 1)
+    # A multiple of the cores: with a few buckets more than that, most cores would wait for the last ones.
+    return min(-(-n_links // (cores * BUCKET_LINKS)) * cores, MAX_BUCKETS)
 
 
 def engine_session(spark: SparkSession, buckets: int) -> SparkSession:

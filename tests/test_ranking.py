@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,6 +158,13 @@ def test_plain_runs_send_the_same_numbers_once(spark, scratch):
         assert outcomes[run].stop_round == stop and as_dict(job.ranks(run)) == pytest.approx(want, abs=1e-9)
 
 
+@pytest.mark.parametrize("links, buckets", [(0, 1), (250_000, 3), (8_000_000, 8), (8_000_001, 16), (35_000_000, 40)])
+def test_buckets_keep_every_core_busy(links, buckets):
+    """Eighteen buckets on eight cores would take as long as twenty-four, with more memory each."""
+    eight_cores = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
+    assert engine.bucket_count(eight_cores, links) == buckets
+
+
 def test_vertices_whose_hashes_meet_get_other_ids(spark, scratch, monkeypatch):
     """With the first salt all names of one length share an id."""
     proper = engine.vertex_id
