@@ -140,6 +140,24 @@ def test_eight_configs_in_one_job_share_their_rounds(spark, scratch):
         assert outcomes[run].stop_round == stop and got[run] == pytest.approx(want, abs=1e-9)
 
 
+def test_graphs_prepared_together_are_ranked_in_the_same_rounds(spark, scratch):
+    """Each has its own edges, vertices and stopping round, as if it were alone."""
+    graphs = random_graph(21) + [("only", "here")], random_graph(22, n_vertices=20) + [("v1", "there")]
+    rows = [(s, d, int(g == 0), int(g == 1)) for g, edges in enumerate(graphs) for s, d in edges]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING, one INT, two INT")
+    for links_per_key in (1000, 4):
+        graph = prepare_graph(edges, mult_col=["one", "two"], max_links_per_key=links_per_key)
+        job = RankingJob(graph, {g: RankConfig(graph=g, check_every=1) for g in (0, 1)}, f"{scratch}/{links_per_key}", keep_previous=True).start()
+        outcomes = job.run()
+        for g, alone in enumerate(graphs):
+            want, stop = brute_rank(alone, check_every=1)
+            before, _ = brute_rank(alone, fixed=stop - 1)
+            members = {r["vertex"] for r in graph.members(g).collect()}
+            assert outcomes[g].stop_round == stop and members == set(want)
+            for ranks, expected in ((job.ranks(g), want), (job.read_round(stop - 1, [g]), before)):
+                assert {v: r for v, r in as_dict(ranks).items() if v in members} == pytest.approx(expected, abs=1e-9)
+
+
 def test_plain_runs_send_the_same_numbers_once(spark, scratch):
     """However many parameter sets there are, a target gets one sum; a stopped job goes on with it."""
     edges = random_graph(13)
