@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from rankflow.llm.tables import saved
 from rankflow.llm.wordhash import WordBlock, blocks, word_block
 
-#: At most this many words can each make up 1/COMMON of all words; their ids fit 16 bits.
-COMMON = 65_000
+#: At most this many words can each make up 1/COMMON of all words; their ids fit ID_BITS.
+#: Pairs of common words travel as short ids and the most common not at all, so a larger number makes for smaller shuffles.
+COMMON = 1_000_000
+ID_BITS = 20
 BACKOFF = 0.4
 #: Ids of the beginning of a text and of the first common word; other words have their negative hash.
 START, FIRST = 0, 2
@@ -70,8 +72,8 @@ def _pairs(words: WordBlock, common: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _most_common(counts: DataFrame, key: str, total: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys that make up at least 1/COMMON of ``total``, in order, and their counts."""
-    rows = sorted((r[key], r["n"]) for r in counts.where(F.col("n") * COMMON >= total).collect())
-    return np.array([k for k, _ in rows], np.int64), np.array([n for _, n in rows], np.int64)
+    rows = counts.where(F.col("n") * COMMON >= total).select(key, "n").toArrow().sort_by(key)
+    return rows[key].to_numpy(), rows["n"].to_numpy()
 
 
 def _count_words(batch, a, b, words):
@@ -92,7 +94,7 @@ def _text_rows(words: WordBlock, common: np.ndarray, counts: np.ndarray, pairs:
     first = np.flatnonzero(new)
     text, before, word, own = text[first], before[first], word[first], np.diff(np.append(first, len(text)))
     both = (before >= START) & (word >= FIRST)
-    at, found = _find(pairs, np.where(both, before << 16 | word, -1))
+    at, found = _find(pairs, np.where(both, before << ID_BITS | word, -1))
     here = both & (found | (before == START))
     t, a, b, n = text[here], before[here], word[here], own[here]
     others = np.where(a == START, 0, pair_counts[at[here]] - n if len(pairs) else 0)
@@ -126,7 +128,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     def count_pairs(batch, a, b, words):
         before, word = _pairs(words, shared.value[0])
         both = (before >= FIRST) & (word >= FIRST)
-        pair, n = np.unique(before[both] << 16 | word[both], return_counts=True)
+        pair, n = np.unique(before[both] << ID_BITS | word[both], return_counts=True)
         return _record(pair=pair, n=n)
 
     pair_counts = texts.mapInArrow(_each_block(0, count_pairs), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -144,14 +146,14 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     a, b, own, text_row = F.col("a"), F.col("b"), F.col("own"), F.col("b") == START
     # Pairs meet at their first rare word, where its count is too; without one, at the pair.
     text_key = F.shiftrightunsigned(F.xxhash64("doc", "tag"), 1)
-    place = F.when(a < 0, a).when(b < 0, b).when(text_row, text_key).otherwise(F.shiftleft(a, 16).bitwiseOR(b))
+    place = F.when(a < 0, a).when(b < 0, b).when(text_row, text_key).otherwise(F.shiftleft(a, ID_BITS).bitwiseOR(b))
     at_place = Window.partitionBy("place")
     rows = (
         rows.repartition(place).withColumn("place", place)
         .withColumn("n_pair", F.sum("own").over(Window.partitionBy("place", "a", "b")))
         .withColumn("n_place", F.max(F.when(b == COUNT, own)).over(at_place)).where(b != COUNT)
     )
-    ids = spark.createDataFrame([(i + FIRST, n) for i, n in enumerate(counts.tolist())], "id LONG, n LONG")
+    ids = spark.createDataFrame(pa.table({"id": np.arange(len(counts)) + FIRST, "n": counts}), "id LONG, n LONG")
     for side in ("a", "b"):
         rows = rows.join(F.broadcast(ids.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"))), side, "left")
     others = F.col("n_pair") - own

@@ -45,5 +45,10 @@ def test_rare_words_are_not_mistaken_for_each_other(spark):
     assert math.isclose(got[300], (math.log(0.4 * 2 / total) + 2 * math.log(1 / 2)) / 3)
 
 
+def test_ids_of_common_words_do_not_overlap():
+    """A pair is one number made of two ids, so each id needs its own bits."""
+    assert N.FIRST + N.COMMON <= 1 << N.ID_BITS and 2 * N.ID_BITS < 63
+
+
 def test_no_documents(spark):
     assert N.scored(spark.createDataFrame([], "doc_id LONG, text STRING")).collect() == []
