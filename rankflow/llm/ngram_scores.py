@@ -24,6 +24,8 @@ from rankflow.llm.wordhash import WordBlock, blocks, word_block
 #: Pairs of common words travel as short ids and the most common not at all, so a larger number makes for smaller shuffles.
 COMMON = 1_000_000
 ID_BITS = 20
+#: Pairs are counted in advance only if each word makes up 1/PAIRED of all words; few others are common.
+PAIRED = 65_000
 BACKOFF = 0.4
 #: Ids of the beginning of a text and of the first common word; other words have their negative hash.
 START, FIRST = 0, 2
@@ -127,7 +129,8 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     def count_pairs(batch, a, b, words):
         before, word = _pairs(words, shared.value[0])
-        both = (before >= FIRST) & (word >= FIRST)
+        paired = np.concatenate((np.zeros(FIRST, bool), shared.value[1] * PAIRED >= total))
+        both = paired[np.maximum(before, 0)] & paired[np.maximum(word, 0)]
         pair, n = np.unique(before[both] << ID_BITS | word[both], return_counts=True)
         return _record(pair=pair, n=n)
 

@@ -34,6 +34,11 @@ def test_matches_a_plain_count(spark, monkeypatch, common):
     assert got == expected(rows)
 
 
+def test_pairs_of_less_common_words_count_too(spark, monkeypatch):
+    monkeypatch.setattr(N, "PAIRED", 10)
+    test_matches_a_plain_count(spark, monkeypatch, 20)
+
+
 def test_rare_words_are_not_mistaken_for_each_other(spark):
     """Words never seen elsewhere score below a phrase that others share, in a corpus of more words than ids."""
     usual = [(i, "the usual words of a text " * 400) for i in range(60)]
