@@ -5,8 +5,8 @@ other documents too, else ``0.4 * count(b) / total``.  A document's own pairs do
 not count for it, so it cannot vouch for itself.
 
 Every word and pair counts as itself, however rare.  Those that make up at
-least one in ``COMMON`` of all words are at most that many whatever the corpus,
-so their counts go to every task.  The others are counted in tables partitioned
+least a fixed part of all words are a bounded number whatever the corpus, so
+their counts go to every task.  The others are counted in tables partitioned
 by word or pair, where none of them is frequent enough to hold up a task.
 """
 
@@ -26,6 +26,8 @@ COMMON = 1_000_000
 ID_BITS = 20
 #: Pairs are counted in advance only if each word makes up 1/PAIRED of all words; few others are common.
 PAIRED = 65_000
+#: Of those, the pairs that make up 1/(COMMON * RARER_PAIRS) of all words are known to every task and not sent.
+RARER_PAIRS = 8
 BACKOFF = 0.4
 #: Ids of the beginning of a text and of the first common word; other words have their negative hash.
 START, FIRST = 0, 2
@@ -72,9 +74,9 @@ def _pairs(words: WordBlock, common: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before, ids
 
 
-def _most_common(counts: DataFrame, key: str, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that make up at least 1/COMMON of ``total``, in order, and their counts."""
-    rows = counts.where(F.col("n") * COMMON >= total).select(key, "n").toArrow().sort_by(key)
+def _most_common(counts: DataFrame, key: str, total: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that make up at least 1/``most`` of ``total``, in order, and their counts."""
+    rows = counts.where(F.col("n") * most >= total).select(key, "n").toArrow().sort_by(key)
     return rows[key].to_numpy(), rows["n"].to_numpy()
 
 
@@ -86,6 +88,7 @@ def _count_words(batch, a, b, words):
 def _text_rows(words: WordBlock, common: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, total: int):
     """``(text, a, b, own, score)``: the pairs of each text that are still to be scored, and how often it has them.
 
+    A pair of common words is one number in ``a``, with START in ``b``, as the shuffle compresses that better.
     One more row a text, with START for both words, has its number of words and
     the summed score of those whose counts are all known here.
     """
@@ -104,6 +107,7 @@ def _text_rows(words: WordBlock, common: np.ndarray, counts: np.ndarray, pairs:
     seen = others > 0
     score[seen] = np.log(others[seen] / counts[a[seen] - FIRST])
     every, rest = np.arange(words.n_texts), ~here
+    before, word = np.where(both, before << ID_BITS | word, before), np.where(both, START, word)
     none = np.full(words.n_texts, START)
     return (
         np.concatenate((every, text[rest])), np.concatenate((none, before[rest])), np.concatenate((none, word[rest])),
@@ -124,7 +128,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     texts = keyed.select("text")
     word_counts = saved(texts.mapInArrow(_each_block(0, _count_words), "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = word_counts.agg(F.sum("n")).first()[0] or 0
-    common, counts = _most_common(word_counts, "word", total)
+    common, counts = _most_common(word_counts, "word", total, COMMON)
     shared = spark.sparkContext.broadcast((common, counts))
 
     def count_pairs(batch, a, b, words):
@@ -135,7 +139,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         return _record(pair=pair, n=n)
 
     pair_counts = texts.mapInArrow(_each_block(0, count_pairs), "pair BIGINT, n BIGINT").groupBy("pair").agg(F.sum("n").alias("n"))
-    shared_pairs = spark.sparkContext.broadcast(_most_common(pair_counts, "pair", total))
+    shared_pairs = spark.sparkContext.broadcast(_most_common(pair_counts, "pair", total, COMMON * RARER_PAIRS))
 
     def per_text(batch, a, b, words):
         text, before, word, own, score = _text_rows(words, *shared.value, *shared_pairs.value, total)
@@ -146,13 +150,16 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     rows = keyed.mapInArrow(_each_block(2, per_text), "doc BIGINT, tag INT, a BIGINT, b BIGINT, own BIGINT, score DOUBLE").unionByName(
         rare.select(F.col("word").alias("a"), F.lit(COUNT).cast("bigint").alias("b"), F.col("n").alias("own")), allowMissingColumns=True
     )
-    a, b, own, text_row = F.col("a"), F.col("b"), F.col("own"), F.col("b") == START
+    a, b, own = F.col("a"), F.col("b"), F.col("own")
     # Pairs meet at their first rare word, where its count is too; without one, at the pair.
     text_key = F.shiftrightunsigned(F.xxhash64("doc", "tag"), 1)
-    place = F.when(a < 0, a).when(b < 0, b).when(text_row, text_key).otherwise(F.shiftleft(a, ID_BITS).bitwiseOR(b))
+    place = F.when(a < 0, a).when(b < 0, b).when(a == START, text_key).otherwise(a)
+    in_one = (a > START) & (b == START)
+    words = {"a": F.when(in_one, F.shiftright(a, ID_BITS)).otherwise(a), "b": F.when(in_one, a.bitwiseAND((1 << ID_BITS) - 1)).otherwise(b)}
+    text_row = b == START
     at_place = Window.partitionBy("place")
     rows = (
-        rows.repartition(place).withColumn("place", place)
+        rows.repartition(place).withColumn("place", place).withColumns(words)
         .withColumn("n_pair", F.sum("own").over(Window.partitionBy("place", "a", "b")))
         .withColumn("n_place", F.max(F.when(b == COUNT, own)).over(at_place)).where(b != COUNT)
     )

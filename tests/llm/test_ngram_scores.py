@@ -2,9 +2,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rankflow.llm import ngram_scores as N
+from rankflow.llm.wordhash import word_block
 
 
 def expected(rows):
@@ -39,6 +41,18 @@ def test_pairs_of_less_common_words_count_too(spark, monkeypatch):
     test_matches_a_plain_count(spark, monkeypatch, 20)
 
 
+def test_a_pair_of_common_words_is_sent_as_one_number():
+    """The second column stays empty, which the shuffle compresses away; rare words keep their hashes."""
+    words = word_block([b"x y rare x", b""])
+    common = np.sort(N._hashes(word_block([b"x y"])))
+    none = np.zeros(0, np.int64)
+    text, a, b, own, _ = N._text_rows(words, common, np.array([5, 5]), none, none, 100)
+    x, y = (int(np.searchsorted(common, h)) + N.FIRST for h in N._hashes(word_block([b"x y"])))
+    rare = int(N._hashes(word_block([b"rare"]))[0])
+    rows = sorted(zip(text.tolist(), a.tolist(), b.tolist(), own.tolist()))
+    assert rows == sorted([(0, 0, 0, 4), (1, 0, 0, 0), (0, x << N.ID_BITS | y, 0, 1), (0, y, rare, 1), (0, rare, x, 1)])
+
+
 def test_rare_words_are_not_mistaken_for_each_other(spark):
     """Words never seen elsewhere score below a phrase that others share, in a corpus of more words than ids."""
     usual = [(i, "the usual words of a text " * 400) for i in range(60)]
