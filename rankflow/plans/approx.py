@@ -14,6 +14,8 @@ DISTINCT_RSD = 0.015
 
 # A looser stop rule for the approximate ranking, tested every round.
 APPROX_TOLERANCE = 0.1
+# Changes too small to move any rank by more than this part of it are not passed on.
+APPROX_RELATIVE = 0.01
 
 
 def approx_distinct_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,8 +48,9 @@ def approx_follow_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Influential accounts (rank well above the 0.15 floor) settle first, so a
     tolerance of ``APPROX_TOLERANCE`` checked every round keeps them within a
-    few percent of the exact ranking while skipping most late rounds.
+    few percent of the exact ranking while skipping most late rounds.  Most
+    accounts settle to ``APPROX_RELATIVE`` after a few rounds and then send nothing.
     """
     edges = S.follow_edges(spark, tables_dir)
-    config = RankConfig(tolerance=APPROX_TOLERANCE, check_every=1)
+    config = RankConfig(tolerance=APPROX_TOLERANCE, check_every=1, relative=APPROX_RELATIVE)
     return rank_to_convergence(edges, config)[0]

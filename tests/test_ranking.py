@@ -272,6 +272,19 @@ def test_withheld_changes_stay_within_the_accuracy(spark, scratch):
         assert set(got) == set(want)
 
 
+def test_each_rank_keeps_to_its_relative_accuracy(spark, scratch):
+    """Popular and unpopular vertices alike."""
+    edges = random_graph(6, n_vertices=60, n_edges=240) + [(f"v{i}", "popular") for i in range(60)] + [("popular", "v1")]
+    want, _ = brute_rank(edges, fixed=16)
+    for relative in (0.0, 0.02):
+        job = RankingJob(prepare_graph(edges_df(spark, edges)), {0: RankConfig(tolerance=None, max_rounds=16, relative=relative)}, f"{scratch}/{relative}").start()
+        job.run()
+        got = as_dict(job.ranks(0))
+        assert set(got) == set(want) and all(abs(got[v] - want[v]) <= (relative + 1e-9) * want[v] for v in want)
+        # Small changes were withheld only where that was allowed.
+        assert any(abs(got[v] - want[v]) > 1e-6 for v in want) == (relative > 0)
+
+
 def test_run_ids_beyond_32_bits(spark, scratch):
     graph = prepare_graph(edges_df(spark, SAMPLE))
     job = RankingJob(graph, {3_000_000_000: RankConfig()}, f"{scratch}/run").start()
