@@ -65,6 +65,8 @@ MAX_SPREAD_SOURCES = 100_000
 BUCKET_LINKS = 1_000_000
 MIN_BUCKET_LINKS = 100_000
 MAX_BUCKETS = 100_000
+# Edges are read in blocks of this size (about a million edges), since a task may hold every vertex of its block.
+EDGE_BLOCK_BYTES = 16 << 20
 
 
 class ConvergenceError(RuntimeError):
@@ -204,6 +206,7 @@ def engine_session(spark: SparkSession, buckets: int) -> SparkSession:
     engine.conf.set("spark.sql.constraintPropagation.enabled", "false")
     # Each bucket is one sorted file, so merge joins need no sort.
     engine.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    engine.conf.set("spark.sql.files.maxPartitionBytes", str(EDGE_BLOCK_BYTES))
     return engine
 
 
@@ -243,7 +246,7 @@ def prepare_graph(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
     size = Observation("edges")
-    given.observe(size, F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/edges")
+    given.observe(size, F.count(F.lit(1)).alias("n")).write.option("parquet.block.size", EDGE_BLOCK_BYTES).parquet(f"{folder}/edges")
     n_edges = size.get["n"]
     buckets = partitions or bucket_count(spark, n_edges)
     engine = engine_session(spark, buckets)

@@ -326,3 +326,12 @@ def test_a_run_at_its_limit_goes_on_under_a_higher_one(spark, scratch):
         rank_to_convergence(edges, RankConfig(max_rounds=4), work_dir=f"{scratch}/run", resume=True)
     _, outcome = rank_to_convergence(edges, RankConfig(), work_dir=f"{scratch}/run", resume=True)
     assert outcome.stop_round == 12
+
+
+def test_edges_are_numbered_in_blocks(spark, scratch, monkeypatch):
+    """A task may hold every vertex of the edges it reads, so one large input file must not be one task."""
+    monkeypatch.setattr(engine, "EDGE_BLOCK_BYTES", 1 << 16)
+    number, blocks = engine.number_vertices, []
+    monkeypatch.setattr(engine, "number_vertices", lambda edges, *args: blocks.append(edges.rdd.getNumPartitions()) or number(edges, *args))
+    edges = spark.range(60_000, numPartitions=1).selectExpr("sha(string(id)) AS src", "sha(string(id + 1)) AS dst")
+    assert prepare_graph(edges).n_links == 60_000 and blocks[0] > 8
