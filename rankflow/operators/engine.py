@@ -177,13 +177,30 @@ def _new_table() -> str:
     return f"spark_catalog.default.rankflow_{uuid.uuid4().hex}"
 
 
-def _save_in_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> str:
+def save_in_buckets(rows: DataFrame, key: str, buckets: int, path: str) -> str:
     """Write ``rows``, which are partitioned by ``key``, as a bucketed, sorted table at ``path``; returns its name."""
     table = _new_table()
     rows.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
     return table
 
 
+def save_in_order(rows: DataFrame, key: str, buckets: int, path: str) -> str:
+    """Like :func:`save_in_buckets`, for rows of an engine session, which a join or window has mostly put in order.
+
+    A write that is told to sort would sort them again.  So they are written as
+    they come, and the table is declared sorted once its files are there.
+    """
+    written, table = _new_table(), _new_table()
+    # No work where the plan has them in order already.
+    ordered = rows.sortWithinPartitions(key)
+    ordered.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(written)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    declared = f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :path"
+    rows.sparkSession.sql(declared, args={"path": path})
+    rows.sparkSession.sql(f"DROP TABLE {written}")
+    return table
+
+
 def bucket_count(spark: SparkSession, n_links: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     if n_links <= cores * BUCKET_LINKS:
@@ -206,6 +223,8 @@ def engine_session(spark: SparkSession, buckets: int) -> SparkSession:
     engine.conf.set("spark.sql.constraintPropagation.enabled", "false")
     # Each bucket is one sorted file, so merge joins need no sort.
     engine.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+    # A task writes one bucket, so its rows need not be sorted by bucket first.
+    engine.conf.set("spark.sql.maxConcurrentOutputFileWriters", "1")
     engine.conf.set("spark.sql.files.maxPartitionBytes", str(EDGE_BLOCK_BYTES))
     return engine
 
@@ -273,7 +292,7 @@ def prepare_graph(
     # Once the edges of a source are together, pairs and degrees are summed in place.
     pairs = usual.repartition(buckets, "src").groupBy("src", "dst").agg(*summed)
     links, seen = weighted(pairs.select("*", *[F.sum(m).over(Window.partitionBy("src")).alias(d) for m, d in zip(mults, degrees)]), "links")
-    table = _save_in_buckets(links, "src", buckets, f"{folder}/links")
+    table = save_in_order(links, "src", buckets, f"{folder}/links")
     n_links, digest = seen.get["n"], seen.get["hash"] or 0
     if spread:
         pairs = rows.join(F.broadcast(large), "src").groupBy("src", "dst").agg(*summed, *[F.first(d).alias(d) for d in degrees])
@@ -413,7 +432,8 @@ class RankingJob:
         observed = state.observe(seen, sending, *_change_metrics(self._columns(due)))
         rows = observed.select("id", "vertex", *[f"rank_{i}" for i in self._columns(runs)], *sent)
         path = f"{self._own}/round-{k:04d}"
-        table = _save_in_buckets(rows, "id", self.graph.buckets, path)
+        save = save_in_order if self.round >= 0 else save_in_buckets
+        table = save(rows, "id", self.graph.buckets, path)
         self._drop_table()
         self._table, self.kept[k], self.round = table, (path, list(runs)), k
         self.sending[k] = seen.get["sending"]
@@ -508,7 +528,7 @@ class RankingJob:
             path, runs = self.kept[self.round]
             columns = [f"{c} DOUBLE" for c in (*[f"rank_{i}" for i in self._columns(runs)], *self._sent_columns(runs))]
             rows = self._with_ids(self.spark.read.schema(", ".join(["vertex STRING", *columns])).parquet(path))
-            self._table = _save_in_buckets(rows.repartition(self.graph.buckets, "id"), "id", self.graph.buckets, f"{self._own}/resumed")
+            self._table = save_in_buckets(rows.repartition(self.graph.buckets, "id"), "id", self.graph.buckets, f"{self._own}/resumed")
         return self.graph.engine.table(self._table)
 
     def next_round(self) -> DataFrame:

@@ -335,3 +335,14 @@ def test_edges_are_numbered_in_blocks(spark, scratch, monkeypatch):
     monkeypatch.setattr(engine, "number_vertices", lambda edges, *args: blocks.append(edges.rdd.getNumPartitions()) or number(edges, *args))
     edges = spark.range(60_000, numPartitions=1).selectExpr("sha(string(id)) AS src", "sha(string(id + 1)) AS dst")
     assert prepare_graph(edges).n_links == 60_000 and blocks[0] > 8
+
+
+def test_rows_are_stored_in_order_whatever_their_order_was(spark, scratch):
+    """Merge joins rely on it without sorting again."""
+    session = engine.engine_session(spark, 4)
+    rows = session.range(1000).selectExpr("(id * 37) % 1000 AS id", "id AS place").repartition(4, "id")
+    table = session.table(engine.save_in_order(rows, "id", 4, f"{scratch}/it's a table"))
+    joined = table.join(table.selectExpr("id AS other", "place AS there"), F.col("id") == F.col("other"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Sort [" not in plan and "Exchange" not in plan
+    assert joined.where("place = there").count() == 1000
