@@ -7,10 +7,13 @@ folder, which cuts the lineage; only single rows reach Spark's driver.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rankflow.operators.engine import ConvergenceError
+from rankflow.operators.engine import ConvergenceError, RankGraph, prepare_graph, save_in_buckets, save_in_order, sums_received
 from rankflow.operators.graph import distinct_pairs
 from rankflow.operators.topk import top_k_per_group
 from rankflow.sources import fs
@@ -125,31 +128,46 @@ def hubs_and_authorities(edges: DataFrame, tolerance: float = 1e-6, max_rounds:
     ``tolerance`` or more after ``max_rounds``.
     """
     spark = edges.sparkSession
-    work_dir = work_dir or new_job_dir(spark, "hubs")
-    links = _written(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")), f"{work_dir}/links")
-
-    def scored(scores: DataFrame, old: DataFrame, giver: str, taker: str, path: str) -> tuple[DataFrame, float]:
-        """Sums of ``scores`` over links, scaled by the largest, and the largest change from ``old``."""
-        given = links.join(scores.select(F.col("vertex").alias(giver), "score"), giver)
-        sums = given.select(F.col(taker).alias("vertex"), (F.col("score") * F.col("mult")).alias("sum"), F.lit(0.0).alias("old"))
-        before = old.select("vertex", F.lit(0.0).alias("sum"), F.col("score").alias("old"))
+    work_dir = f"{work_dir or new_job_dir(spark, 'hubs')}/{uuid.uuid4().hex[:8]}"
+    # Links lie in buckets by follower and again by the account followed, so that only sums are shuffled.
+    forward = prepare_graph(edges, shares=False)
+    backward = prepare_graph(edges.select(F.col("src").alias("dst"), F.col("dst").alias("src")), partitions=forward.buckets, shares=False)
+    engine, tables = forward.engine, []
+
+    def save(how: Callable[..., str], scores: DataFrame, name: str) -> None:
+        tables.append((how(scores, "id", forward.buckets, f"{work_dir}/{name}"), f"{work_dir}/{name}"))
+        if len(tables) > 2:
+            drop(*tables.pop(0))
+
+    def drop(table: str, path: str) -> None:
+        engine.sql(f"DROP TABLE {table}")
+        fs.delete_own(spark, path)
+
+    def scored(scores: DataFrame, graph: RankGraph, giver: str, taker: str, name: str) -> tuple[DataFrame, float]:
+        """``scores`` with new ones for ``taker``, scaled by the largest, and their largest change."""
+        given = sums_received(scores.where(f"{giver} != 0").selectExpr("id AS src", f"{giver} AS sent_0"), graph, {0: 0})
+        merged = scores.join(given, scores["id"] == given["dst"], "left")
+        raw = merged.selectExpr("id", giver, f"{taker} AS old", f"coalesce(received_0, 0D) AS {taker}")
         seen = Observation()
-        raw = sums.unionByName(before).groupBy("vertex").agg(F.sum("sum").alias("sum"), F.max("old").alias("old"))
-        raw = _written(raw.observe(seen, F.max("sum").alias("largest")), path)
-        scaled = raw.select("vertex", (F.col("sum") / F.lit(seen.get["largest"] or 1.0)).alias("score"), "old")
-        return scaled, scaled.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        save(save_in_order, raw.observe(seen, F.max(taker).alias("largest")), name)
+        scaled = engine.table(tables[-1][0]).selectExpr("id", giver, "old", f"{taker} / {seen.get['largest'] or 1.0!r}D AS {taker}")
+        return scaled, scaled.agg(F.max(F.abs(F.col(taker) - F.col("old")))).first()[0] or 0.0
 
-    hubs = links.select(F.col("src").alias("vertex"), F.lit(1.0).alias("score")).distinct()
-    authorities = links.select(F.col("dst").alias("vertex"), F.lit(0.0).alias("score")).distinct()
+    start = forward.vertices.selectExpr("id", "IF(source_in != 0, 1D, 0D) AS hub", "0D AS authority")
+    save(save_in_buckets, start.repartition(forward.buckets, "id"), "start")
+    scores = engine.table(tables[-1][0])
     for k in range(1, max_rounds + 1):
-        authorities, a_change = scored(hubs, authorities, "src", "dst", f"{work_dir}/authorities-{k}")
-        hubs, h_change = scored(authorities, hubs, "dst", "src", f"{work_dir}/hubs-{k}")
-        if k > 1:
-            fs.delete_own(spark, f"{work_dir}/authorities-{k - 1}")
-            fs.delete_own(spark, f"{work_dir}/hubs-{k - 1}")
+        scores, a_change = scored(scores, forward, "hub", "authority", f"authorities-{k}")
+        scores, h_change = scored(scores, backward, "authority", "hub", f"hubs-{k}")
         if max(a_change, h_change) < tolerance:
-            both = hubs.select("vertex", F.col("score").alias("hub")).join(
-                authorities.select("vertex", F.col("score").alias("authority")), "vertex", "full"
-            )
-            return both.select("vertex", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("hub", "authority")])
-    raise ConvergenceError(f"hub and authority scores did not converge within {max_rounds} rounds")
+            scores = _written(scores.select("id", "hub", "authority"), f"{work_dir}/last")
+            break
+    else:
+        raise ConvergenceError(f"hub and authority scores did not converge within {max_rounds} rounds")
+    last = spark.read.schema(scores.schema).parquet(f"{work_dir}/last")
+    result = _written(forward.vertices.join(last, "id").select("vertex", "hub", "authority"), f"{work_dir}/scores")
+    for table in tables:
+        drop(*table)
+    forward.release()
+    backward.release()
+    return result

@@ -249,13 +249,15 @@ def prepare_graph(
     mult_col: str | list[str] | None = None,
     max_links_per_key: int = DEFAULT_MAX_LINKS_PER_KEY,
     partitions: int | None = None,
+    shares: bool = True,
 ) -> RankGraph:
     """Reduce ``edges (src, dst[, mult])`` to the engine's links.
 
     Each input row is one edge, or ``mult`` edges when ``mult_col`` is given.  A
     list of such columns has the edges of as many graphs, which are prepared together.
     Repeated edges and self-loops count; rows without one of the ids do not.
-    The plan of ``edges`` is evaluated once.
+    The plan of ``edges`` is evaluated once.  Without ``shares`` a source passes all
+    it has over each edge, instead of a share of it.
     """
     spark = edges.sparkSession
     folder = new_job_dir(spark, "links")
@@ -286,7 +288,8 @@ def prepare_graph(
         seen = Observation(name)
         observed = pairs.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst", *mults)).alias("hash"))
         # A source of one graph can have no edge in another.
-        return observed.selectExpr("src", "dst", *[f"{m} / greatest({d}, 1L) AS weight_{g}" for g, (m, d) in enumerate(zip(mults, degrees))]), seen
+        weights = [f"{m} / {f'greatest({d}, 1L)' if shares else '1L'} AS weight_{g}" for g, (m, d) in enumerate(zip(mults, degrees))]
+        return observed.selectExpr("src", "dst", *weights), seen
 
     usual = rows.join(F.broadcast(large), "src", "left_anti") if spread else rows
     # Once the edges of a source are together, pairs and degrees are summed in place.
@@ -303,7 +306,7 @@ def prepare_graph(
     return RankGraph(spark, engine, folder, table, vertices, buckets, spread, n_links, f"{n_links}:{digest}", len(mults))
 
 
-def _received(senders: DataFrame, graph: RankGraph, names: dict) -> DataFrame:
+def sums_received(senders: DataFrame, graph: RankGraph, names: dict) -> DataFrame:
     """``(dst, received_<name>)``: what targets get from ``senders (src, sent_<name>)`` over the links of the graph that ``names`` gives."""
 
     def shares(links: DataFrame, senders: DataFrame) -> DataFrame:
@@ -324,7 +327,7 @@ def shared_round_plan(state: DataFrame, graph: RankGraph, configs: dict[int, Ran
     ``d`` and starting rank ``s``, the rank is ``(1 - d) * (u_0 + d * u_1 + ... + d^(k-1) * u_(k-1)) + s * d^k * u_k``.
     The result has the same columns and ``change_i``.
     """
-    received = _received(state.where("flow != 0").selectExpr("id AS src", "flow AS sent_flow"), graph, {"flow": min(c.graph for c in configs.values())})
+    received = sums_received(state.where("flow != 0").selectExpr("id AS src", "flow AS sent_flow"), graph, {"flow": min(c.graph for c in configs.values())})
     merged = state.join(received, state["id"] == received["dst"], "left").selectExpr(
         "id", "vertex", "flow AS before", "coalesce(received_flow, 0D) AS flow", *[f"rank_{i} AS old_{i}" for i in configs]
     )
@@ -359,7 +362,7 @@ def round_plan(state: DataFrame, graph: RankGraph, configs: dict[int, RankConfig
         # One comparison: the optimizer would multiply out a condition for each run.
         senders = senders.where(f"greatest(0D, {', '.join(f'abs(sent_{i})' for i in configs)}) > 0")
 
-    received = _received(senders, graph, {i: c.graph for i, c in configs.items()})
+    received = sums_received(senders, graph, {i: c.graph for i, c in configs.items()})
     merged = state.join(received, state["id"] == received["dst"], "left").selectExpr(
         "id",
         "vertex",

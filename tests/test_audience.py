@@ -64,3 +64,12 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     chain = spark.createDataFrame([(f"{i + 1}", f"{i}") for i in range(12)] + [("5", "0"), ("0", "3")], "src STRING, dst STRING")
     rows = A.reach_by_hops(chain, spark.createDataFrame([("0",), (None,), ("0",)], "seed STRING")).orderBy("hops").collect()
     assert [(r["hops"], r["accounts"]) for r in rows] == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 1), (6, 1), (7, 1), (8, 1)]
+
+
+def test_hub_scores_shuffle_only_sums(graph, monkeypatch):
+    """Links and scores are joined where they lie."""
+    save, plans = A.save_in_order, []
+    monkeypatch.setattr(A, "save_in_order", lambda rows, *args: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or save(rows, *args))
+    _, df = graph
+    A.hubs_and_authorities(df, tolerance=0.5)
+    assert plans and all(p.count("Exchange") == 1 and "Exchange hashpartitioning(dst" in p for p in plans)
