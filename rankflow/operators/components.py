@@ -20,9 +20,12 @@ round is written to the job folder, which cuts the lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rankflow.operators.engine import number_vertices, vertex_id
 from rankflow.sources import fs
 from rankflow.workspace import new_job_dir
 
@@ -76,10 +79,11 @@ def weakly_connected_components(edges: DataFrame, work_dir: str | None = None) -
 
     A component is named by its smallest vertex id, in code point order.
     """
-    every_vertex = (
-        edges.select(F.col("src").alias("vertex")).unionAll(edges.select(F.col("dst").alias("vertex"))).distinct()
-    )
-    linked, _ = component_links(edges.select("src", "dst"), work_dir)
-    return every_vertex.join(linked, "vertex", "left").select(
-        "vertex", F.coalesce("component", "vertex").alias("component")
-    )
+    work_dir = (work_dir or new_job_dir(edges.sparkSession, "components")).rstrip("/")
+    # Rounds handle numbers, which are shorter and faster to compare than names.
+    vertices, salt = number_vertices(edges.select("src", "dst", F.lit(1).alias("mult_0")), f"{work_dir}/vertices/{uuid.uuid4().hex[:8]}")
+    named = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    linked, _ = component_links(named.select(vertex_id("src", salt).alias("src"), vertex_id("dst", salt).alias("dst")), work_dir)
+    labels = vertices.join(linked.withColumnRenamed("vertex", "id"), "id", "left").select("vertex", F.coalesce("component", "id").alias("label"))
+    smallest = labels.groupBy("label").agg(F.min("vertex").alias("component"))
+    return labels.join(smallest, "label").select("vertex", "component")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import brute_rank
+from rankflow.operators import components
 from rankflow.operators import events as E
 from rankflow.operators.components import component_links, weakly_connected_components
 from rankflow.operators.compare import deciles, spearman
@@ -49,6 +50,15 @@ def test_components_with_a_hub_and_nulls(spark, scratch):
     assert got == brute_components(edges)
 
 
+def test_components_are_searched_over_numbers_and_named_by_their_smallest_vertex(spark, scratch, monkeypatch):
+    search, types = components.component_links, []
+    monkeypatch.setattr(components, "component_links", lambda links, *args: types.extend(t for _, t in links.dtypes) or search(links, *args))
+    df = spark.createDataFrame([("b", "c"), ("c", "a10"), ("a9", "a9"), ("x", None), (None, "y")], "src STRING, dst STRING")
+    got = {r["vertex"]: r["component"] for r in weakly_connected_components(df, f"{scratch}/wcc").collect()}
+    assert got == {"a10": "a10", "b": "a10", "c": "a10", "a9": "a9", "x": "x", "y": "y", None: None}
+    assert types == ["bigint", "bigint"]
+
+
 def test_a_long_chain_settles_in_few_rounds(spark, scratch):
     ids = list(range(100_000))
     random.Random(1).shuffle(ids)
