@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Order lines that one task joins and sums at a time, which bounds its memory.
+LINES_PER_TASK = 500_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -103,9 +106,13 @@ def part_succession_edges(
 
 def customer_supplier_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``'c' || o_custkey`` -> ``'s' || l_suppkey`` for every line item of an order."""
+    items = read_table(spark, tables_dir, "lineitem")
+    # More lines make more tasks, not larger ones.
+    parts = max(-(-items.count() // LINES_PER_TASK), spark.sparkContext.defaultParallelism)
     lines = (
-        read_table(spark, tables_dir, "lineitem")
-        .where(F.col("l_orderkey").isNotNull() & F.col("l_suppkey").isNotNull())
+        items.where(F.col("l_orderkey").isNotNull() & F.col("l_suppkey").isNotNull())
+        .select("l_orderkey", "l_suppkey")
+        .repartition(parts, "l_orderkey")
         .groupBy("l_orderkey", "l_suppkey")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -113,9 +120,12 @@ def customer_supplier_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "orders")
         .where(F.col("o_orderkey").isNotNull() & F.col("o_custkey").isNotNull())
         .select("o_orderkey", "o_custkey")
+        .repartition(parts, "o_orderkey")
     )
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return joined.groupBy(
+    pairs = joined.select(
         F.concat(F.lit("c"), F.col("o_custkey").cast("string")).alias("src"),
         F.concat(F.lit("s"), F.col("l_suppkey").cast("string")).alias("dst"),
-    ).agg(F.sum("n").alias("mult"))
+        "n",
+    )
+    return pairs.repartition(parts, "src", "dst").groupBy("src", "dst").agg(F.sum("n").alias("mult"))

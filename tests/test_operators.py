@@ -14,6 +14,7 @@ from rankflow.operators.ordering import with_global_position
 from rankflow.operators.topk import top_k_per_group
 from rankflow.plans import approx, bots
 from rankflow.plans import events as event_jobs
+from rankflow.sources import tables
 
 
 def brute_components(edges):
@@ -209,3 +210,16 @@ def test_personalized_matches_brute_force(spark, scratch):
     assert outcome.stop_round == stop
     got = {r["vertex"]: r["rank"] for r in job.ranks(8).collect()}
     assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_more_order_lines_make_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 10)
+    spark.range(100).selectExpr("id AS o_orderkey", "id % 5 AS o_custkey").write.parquet(f"{scratch}/orders.parquet")
+    spark.range(400).selectExpr("id % 100 AS l_orderkey", "id % 3 AS l_suppkey").write.parquet(f"{scratch}/lineitem.parquet")
+    edges = tables.customer_supplier_edges(spark, scratch)
+    assert edges.rdd.getNumPartitions() == 40
+    want = {}
+    for i in range(400):
+        pair = (f"c{i % 100 % 5}", f"s{i % 3}")
+        want[pair] = want.get(pair, 0) + 1
+    assert {(r["src"], r["dst"]): r["mult"] for r in edges.collect()} == want
